@@ -1,19 +1,27 @@
 """Runnable jobs: each reads the input tables of a data folder and returns a DataFrame.
 
-Every job takes ``(spark, folder)`` where ``folder`` holds ``webpage``,
-``webpage_cells``, ``page_state``, ``lookup_request`` and ``pages`` as Parquet.
-Jobs that store tables write committed snapshots under ``out`` (by default a
-fresh folder below the session's checkpoint folder) and return what they
-stored, read back.
+Every job takes ``(spark, folder)`` where ``folder`` holds ``webpage`` (crawl
+export), ``webpage_cells`` (a crawl region as raw cells), ``page_state`` (the
+page table a previous run left), ``lookup_request`` (front-end lookups) and
+``pages`` (raw HTML) as Parquet.  Jobs that store tables write committed
+snapshots under ``out`` (by default a fresh folder below the session's
+checkpoint folder) and return what they stored, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crawlindex import schemas, session
+from crawlindex.operators import clean as clean_ops
+from crawlindex.operators import crawl as crawl_ops
+from crawlindex.operators import graph, index, keywords, merge, rank, search
 from crawlindex.plans import indexing
 from crawlindex.plans.profiles import CODED, DOCUMENTED
+from crawlindex.sources import cells, html, snapshots
 from crawlindex.sources import tables as scans
+from crawlindex.streaming import cells_stream, clean_stream, search_stream
 from crawlindex.tables import TableSet
 
 
@@ -21,12 +29,328 @@ def _crawl(spark: SparkSession, folder: str) -> DataFrame:
     return scans.scan_crawl(spark, TableSet(folder).crawl)
 
 
-def _folders(spark, out, name):
+def _page_state(spark: SparkSession, folder: str) -> DataFrame:
+    return scans.scan_pages(spark, TableSet(folder).pages)
+
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_ops.clean_pages(_crawl(spark, folder))
+
+
+def _folders(spark: SparkSession, out: str | None, name: str) -> indexing.RunFolders:
     return indexing.RunFolders(out) if out else indexing.RunFolders.fresh(spark, name)
 
 
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out or session.scratch_dir(spark, name)
+
+
+# Scans ---------------------------------------------------------------------
+
+
+def scan_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored crawl row with the declared schema."""
+    return _crawl(spark, folder)
+
+
+def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored page-table row with the declared schema."""
+    return _page_state(spark, folder)
+
+
+def latest_crawl_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of each crawl key, as a table scan sees it."""
+    return crawl_ops.latest_versions(_crawl(spark, folder))
+
+
+# Crawl rows ----------------------------------------------------------------
+
+
+def filter_fetched(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stored versions whose status is 2."""
+    return crawl_ops.filter_fetched(crawl_ops.distinct_versions(_crawl(spark, folder)))
+
+
+def default_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and content of every version, null read as ''."""
+    rows = crawl_ops.distinct_versions(_crawl(spark, folder), "title", "content")
+    return crawl_ops.default_text(rows)
+
+
+def rekey_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version with a base URL, keyed by it verbatim."""
+    rows = crawl_ops.distinct_versions(_crawl(spark, folder), "base_url")
+    return crawl_ops.rekey_by_url(rows).select("row_key", "fetch_time", "url")
+
+
+def outlink_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outlinks entry of every version."""
+    rows = crawl_ops.distinct_versions(_crawl(spark, folder), "outlinks")
+    return crawl_ops.outlink_list(rows)
+
+
+def inlink_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded inlinks entry of every version."""
+    rows = crawl_ops.distinct_versions(_crawl(spark, folder), "inlinks")
+    return crawl_ops.inlink_list(rows)
+
+
+def out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlinks entry count of every version."""
+    rows = crawl_ops.distinct_versions(_crawl(spark, folder), "outlinks")
+    return crawl_ops.out_degree(rows).select("row_key", "fetch_time", "out_degree")
+
+
+def in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Inlinks entry count of every version."""
+    rows = crawl_ops.distinct_versions(_crawl(spark, folder), "inlinks")
+    return crawl_ops.in_degree(rows).select("row_key", "fetch_time", "in_degree")
+
+
+def dedup_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    """One crawl record per base URL (smallest crawl key) among the newest versions."""
+    return crawl_ops.dedup_by_url(crawl_ops.latest_versions(_crawl(spark, folder)))
+
+
+# Cleaning ------------------------------------------------------------------
+
+
+def clean_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The page table of the crawl, written as a new snapshot."""
+    path = _out(spark, out, "clean-pages")
+    return indexing.write_pages(_clean(spark, folder), path)
+
+
+def write_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the cleaned page table and read it back."""
+    path = _out(spark, out, "pages")
+    return indexing.write_pages(_clean(spark, folder), path)
+
+
+def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned pages with a non-empty title and at least one recorded inlink."""
+    return keywords.keyword_candidates(_clean(spark, folder))
+
+
+# Link graph ----------------------------------------------------------------
+
+
+def link_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges of the cleaned crawl with each source's out-degree."""
+    return graph.link_graph_edges(_clean(spark, folder))
+
+
+def stub_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Link targets that are not cleaned pages, with their number of sources."""
+    return graph.stub_targets(_clean(spark, folder))
+
+
+def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the cleaned crawl's link graph."""
+    return graph.link_graph_summary(_clean(spark, folder))
+
+
+def inlink_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded inlinks that no edge backs, and edges no inlink records."""
+    return graph.inlink_audit(_clean(spark, folder))
+
+
+# Ranking steps over the stored page table -----------------------------------
+
+
+def seed_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    return rank.seed_ranks(_page_state(spark, folder))
+
+
+def rank_share(spark: SparkSession, folder: str) -> DataFrame:
+    return rank.rank_share(_page_state(spark, folder))
+
+
+def link_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    return rank.link_contributions(_page_state(spark, folder))
+
+
+def sum_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    return rank.sum_contributions(rank.link_contributions(_page_state(spark, folder)))
+
+
+def damp_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _page_state(spark, folder)
+    return rank.damp_ranks(rank.sum_contributions(rank.link_contributions(pages)))
+
+
+def attach_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _page_state(spark, folder)
+    return rank.attach_ranks(rank.graph_edges(pages), pages.select("url", "rank"))
+
+
+def pagerank_step(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One coded round over the stored table, upserted into a new page-table snapshot."""
+    pages = _page_state(spark, folder)
+    step = rank.pagerank_step(pages)
+    table = indexing.write_pages(
+        pages.drop("rank").join(step, "url", "full_outer").select(*schemas.PAGE.fieldNames()),
+        _out(spark, out, "rank-step"),
+    )
+    return table.select("url", "rank")
+
+
+def pagerank_warm_start(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Nine coded rounds continuing from the stored ranks and out-degrees."""
+    folders = _folders(spark, out, "rank-warm")
+    pages = _page_state(spark, folder)
+    table = indexing.write_pages(
+        indexing.rank_pages(pages, rank.CODED, folders.ranks), folders.pages
+    )
+    return table.select("url", "rank")
+
+
+# Ranking the crawl ---------------------------------------------------------
+
+
+def pagerank_coded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Coded ranks of every node of the cleaned crawl (nullable)."""
+    table = indexing.ranked_pages(_crawl(spark, folder), CODED, _folders(spark, out, "rank"))
+    return table.select("url", "rank")
+
+
+def pagerank_documented(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Documented ranks (ten rounds, floor 0.15) of every node."""
+    table = indexing.ranked_pages(
+        _crawl(spark, folder), DOCUMENTED, _folders(spark, out, "rank-doc")
+    )
+    return table.select("url", "rank")
+
+
+def pagerank_trace(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Coded ranks after each of the nine rounds."""
+    folders = _folders(spark, out, "rank-trace")
+    pages = indexing.write_pages(_clean(spark, folder), folders.clean)
+    start = pages.withColumn("rank", F.lit(None).cast("double"))
+    return rank.pagerank_rounds(start, rank.CODED, store=folders.ranks)
+
+
+def top_ranked_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The hundred best-ranked nodes under the coded rule, stubs included."""
+    table = indexing.ranked_pages(
+        _crawl(spark, folder), CODED, _folders(spark, out, "rank-top")
+    )
+    return search.top_ranked(table.select("url", "rank"), table.filter(F.col("title").isNotNull()))
+
+
+# Keywords ------------------------------------------------------------------
+
+
+def _keywords_written(spark, folder, style, out, name) -> DataFrame:
+    folders = _folders(spark, out, name)
+    pages = indexing.write_pages(_clean(spark, folder), folders.clean)
+    fresh = keywords.extract_keywords(pages, style)
+    with_kw = pages.withColumn("rank", F.lit(None).cast("double")).withColumn(
+        "keyword", F.lit(None).cast("string")
+    )
+    indexing.write_pages(merge.upsert_columns(with_kw, fresh), folders.pages)
+    table = snapshots.read_snapshot(spark, folders.pages, schemas.PAGE)
+    return table.filter(F.col("keyword").isNotNull()).select("url", "keyword")
+
+
+def extract_keywords_coded(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Title + smallest non-empty inlink URL, written into the page table."""
+    return _keywords_written(spark, folder, "coded", out, "keywords-coded")
+
+
+def extract_keywords_documented(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Title + ',' + first anchor text with text, written into the page table."""
+    return _keywords_written(spark, folder, "documented", out, "keywords-doc")
+
+
+def first_inlink(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _page_state(spark, folder).filter(F.col("inlinks").isNotNull())
+    return keywords.first_inlink(pages)
+
+
+def concat_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    return keywords.concat_keyword(_page_state(spark, folder))
+
+
+def upsert_keywords(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Coded keywords re-extracted from the stored table and written back by URL."""
+    pages = _page_state(spark, folder)
+    updated = merge.upsert_columns(pages, keywords.extract_keywords(pages, "coded"))
+    return indexing.write_pages(updated, _out(spark, out, "upsert-keywords"))
+
+
+def first_keyword_per_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest keyword per URL among stored and freshly extracted ones."""
+    stored = _page_state(spark, folder).filter(F.col("keyword").isNotNull())
+    fresh = keywords.extract_keywords(_clean(spark, folder), "coded")
+    candidates = stored.select("url", "keyword").unionByName(fresh)
+    return keywords.first_keyword_per_url(candidates)
+
+
+# Index over the stored page table -------------------------------------------
+
+
+def filter_indexable(spark: SparkSession, folder: str) -> DataFrame:
+    return index.filter_indexable(_page_state(spark, folder)).select("url", "keyword", "rank")
+
+
+def project_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return index.project_postings(_page_state(spark, folder))
+
+
+def trim_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _page_state(spark, folder).filter(F.col("keyword").isNotNull())
+    return index.trim_keyword(pages.select("url", "keyword"))
+
+
+def drop_blank_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    postings = index.project_postings(_page_state(spark, folder))
+    return index.drop_blank_keywords(postings).select("keyword", "url")
+
+
+def build_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Postings of the stored table, written sorted by keyword then URL."""
+    postings = index.build_index(_page_state(spark, folder))
+    return indexing.write_index(postings, _out(spark, out, "index"))
+
+
+def group_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return index.group_postings(index.build_index(_page_state(spark, folder)))
+
+
+def sort_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings numbered in (keyword, url) order over the whole index."""
+    postings = index.build_index(_page_state(spark, folder))
+    numbered = index.number_sorted(index.sort_index(postings))
+    return numbered.select("position", "keyword", "url", "rank", "content")
+
+
+def format_postings_coded(spark: SparkSession, folder: str) -> DataFrame:
+    return index.format_postings(index.build_index(_page_state(spark, folder)), "coded")
+
+
+def format_postings_documented(spark: SparkSession, folder: str) -> DataFrame:
+    return index.format_postings(index.build_index(_page_state(spark, folder)), "documented")
+
+
+def enrich_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh page text with the stored rank and keyword of the same URL."""
+    return index.enrich_pages(_clean(spark, folder), _page_state(spark, folder))
+
+
+# Whole runs ----------------------------------------------------------------
+
+
 def crawl_to_index_coded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Whole run, coded rules: clean, nine rounds, URL keywords, index."""
+    """Clean, nine coded rounds, URL keywords, index."""
     folders = _folders(spark, out, "crawl-to-index-coded")
     return indexing.crawl_to_index(_crawl(spark, folder), CODED, folders)
 
@@ -34,6 +358,126 @@ def crawl_to_index_coded(spark: SparkSession, folder: str, out: str | None = Non
 def crawl_to_index_documented(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
-    """Whole run, documented rules: ten floored rounds, anchor-text keywords."""
+    """Clean, ten floored rounds, anchor-text keywords, index."""
     folders = _folders(spark, out, "crawl-to-index-documented")
     return indexing.crawl_to_index(_crawl(spark, folder), DOCUMENTED, folders)
+
+
+def write_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The coded index of the crawl, stored in keyword and URL order."""
+    return crawl_to_index_coded(spark, folder, out)
+
+
+def index_keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per keyword of the coded index, with its best page and rank sum."""
+    return index.index_keyword_stats(crawl_to_index_coded(spark, folder))
+
+
+def keyword_search_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best pages under each lookup's exact keyword in the coded index."""
+    requests = scans.scan_requests(spark, TableSet(folder).requests)
+    return search.keyword_search_topk(requests, crawl_to_index_coded(spark, folder))
+
+
+def all_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl rows of both regions: newest exported versions and decoded cells."""
+    t = TableSet(folder)
+    exported = crawl_ops.latest_versions(_crawl(spark, folder)).drop("fetch_time")
+    decoded = cells.decode_crawl_cells(scans.scan_cells(spark, t.cells))
+    return exported.unionByName(decoded.select(*schemas.CRAWL_ROW.fieldNames()))
+
+
+def index_all_regions_coded(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """The coded index over the exported rows and the region held as cells."""
+    folders = _folders(spark, out, "index-all-regions")
+    return indexing.crawl_rows_to_index(all_regions(spark, folder), CODED, folders)
+
+
+# Storage cells -------------------------------------------------------------
+
+
+def decode_crawl_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return cells.decode_crawl_cells(scans.scan_cells(spark, TableSet(folder).cells))
+
+
+def encode_crawl_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return cells.encode_crawl_cells(_crawl(spark, folder))
+
+
+def encode_page_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return cells.encode_page_cells(_page_state(spark, folder))
+
+
+def clean_pages_from_cells(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Page rows of the region held as cells, written as a snapshot."""
+    decoded = decode_crawl_cells(spark, folder)
+    return indexing.write_pages(
+        clean_ops.clean_rows(decoded), _out(spark, out, "clean-cells")
+    )
+
+
+# Refresh runs --------------------------------------------------------------
+
+
+def refresh_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored page table with the crawl's cleaned pages merged in."""
+    merged = merge.merge_pages(_page_state(spark, folder), _clean(spark, folder))
+    return indexing.write_pages(merged, _out(spark, out, "refresh-pages"))
+
+
+def refresh_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored table's index with the crawl's coded index merged in."""
+    folders = _folders(spark, out, "refresh-index")
+    old = index.build_index(_page_state(spark, folder))
+    new = indexing.crawl_to_index(_crawl(spark, folder), CODED, folders)
+    return indexing.write_index(merge.merge_index(old, new), f"{folders.root}/merged_index")
+
+
+def refresh_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All four stages re-run over the crawl into the stored page table and index."""
+    folders = _folders(spark, out, "refresh-all")
+    return indexing.refresh_all(_page_state(spark, folder), _crawl(spark, folder), CODED, folders)
+
+
+# Raw HTML ------------------------------------------------------------------
+
+
+def html_to_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl rows parsed from the raw HTML pages."""
+    pages = scans.scan_html(spark, TableSet(folder).html)
+    return html.html_to_crawl(pages, F.lit(None).cast("timestamp"))
+
+
+# Streams -------------------------------------------------------------------
+
+
+def clean_pages_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The crawl cleaned as a stream; the page table once the stream is done."""
+    root = _out(spark, out, "clean-stream")
+    return clean_stream.clean_pages_stream(
+        spark, TableSet(folder).crawl, f"{root}/tables", f"{root}/checkpoint"
+    )
+
+
+def decode_cells_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The cells decoded as a stream; the rows table once the stream is done."""
+    root = _out(spark, out, "cells-stream")
+    return cells_stream.decode_cells_stream(
+        spark, TableSet(folder).cells, f"{root}/tables", f"{root}/checkpoint"
+    )
+
+
+def keyword_search_stream(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Lookups answered as a stream against the coded index of the crawl."""
+    root = _out(spark, out, "search-stream")
+    postings = crawl_to_index_coded(spark, folder, f"{root}/index_run")
+    lists = search_stream.store_hit_lists(postings, f"{root}/hit_lists")
+    return search_stream.keyword_search_stream(
+        spark, TableSet(folder).requests, lists, f"{root}/answers", f"{root}/checkpoint"
+    )

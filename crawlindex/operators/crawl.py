@@ -23,8 +23,10 @@ def distinct_versions(crawl: DataFrame, *columns: str) -> DataFrame:
     Rows equal in ``(row_key, fetch_time)`` are copies, so the key alone
     identifies them; the aggregation combines copies before the shuffle.
     """
-    keep = list(columns) if columns else crawl.columns
-    wanted = VERSION_KEY + [c for c in keep if c not in VERSION_KEY]
+    if columns:
+        wanted = VERSION_KEY + [c for c in columns if c not in VERSION_KEY]
+    else:
+        wanted = crawl.columns
     return crawl.select(*wanted).dropDuplicates(VERSION_KEY)
 
 
