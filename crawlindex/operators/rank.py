@@ -13,12 +13,12 @@ summed per target and damped.  Two rules exist:
 Ranks are never normalized.  Nodes are the pages plus every link target
 that is not a page (a stub, out-degree 0).
 
-At scale a round is one join and one aggregation: the edge table is
-hash-partitioned by source once and checkpointed, so only the narrow rank
-table moves to meet it, and shares are partially summed per target before the
-single shuffle of the round.  Every round is stored as a committed snapshot
-before the next reads it, which cuts the lineage and lets a stopped run resume
-from the last stored round.
+At scale a round is two joins and one aggregation with a single shuffle:
+the edge table is stored once bucketed by source and every round's ranks
+bucketed by URL with the same bucket count, so both joins read co-located
+buckets, and shares are partially summed per target before the one exchange
+of the round.  Every round is committed before the next reads it, which cuts
+the lineage and lets a stopped run resume from the last stored round.
 """
 
 from __future__ import annotations
@@ -168,40 +168,51 @@ def pagerank_step(pages: DataFrame, rule: RankRule = CODED) -> DataFrame:
 class RoundStore:
     """Folder holding the edge list and each finished round's ranks.
 
-    Round ``n`` is committed at ``<folder>/round-<n>`` before round ``n + 1``
-    reads it; restarting with the same folder continues after the newest
-    committed round.
+    Edges are stored bucketed by source and every round bucketed by URL, all
+    with the same bucket count, which is also the shuffle width of the
+    per-round aggregation.  Both joins of a round then read co-located buckets
+    and the only exchange left is the partially summed shares.  Round ``n`` is
+    committed before round ``n + 1`` reads it; a store reopened on the same
+    folder (even by a new driver) continues after its newest committed round.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+    def __init__(self, spark, folder: str, buckets: int | None = None):
+        self.spark = spark
+        self.buckets = buckets or session.shuffle_partitions(spark)
+        self.folder = f"{folder.rstrip('/')}/buckets-{self.buckets}"
 
     def path(self, n: int) -> str:
         return f"{self.folder}/round-{n:04d}"
 
-    def has(self, spark, n: int) -> bool:
-        return snapshots.is_snapshot_table(spark, self.path(n))
+    @property
+    def edges_path(self) -> str:
+        return f"{self.folder}/edges"
 
-    def last(self, spark, upto: int) -> int:
+    def has(self, n: int) -> bool:
+        return snapshots.is_snapshot_table(self.spark, self.path(n))
+
+    def last(self, upto: int) -> int:
         done = -1
         for n in range(upto + 1):
-            if self.has(spark, n):
+            if self.has(n):
                 done = n
         return done
 
     def write(self, df: DataFrame, n: int) -> None:
-        snapshots.write_snapshot(df, self.path(n))
+        snapshots.write_bucketed(df, self.path(n), "url", self.buckets)
 
-    def read(self, spark, n: int) -> DataFrame:
-        return snapshots.read_snapshot(spark, self.path(n))
+    def read(self, n: int) -> DataFrame:
+        return snapshots.read_bucketed(self.spark, self.path(n), "url", self.buckets)
 
+    def edges(self, pages: DataFrame) -> DataFrame:
+        if not snapshots.is_snapshot_table(self.spark, self.edges_path):
+            snapshots.write_bucketed(graph_edges(pages), self.edges_path, "src", self.buckets)
+        return snapshots.read_bucketed(self.spark, self.edges_path, "src", self.buckets)
 
-def _partitioned_edges(pages: DataFrame) -> DataFrame:
-    """Edges hash-partitioned by source and checkpointed once for all rounds."""
-    spark = pages.sparkSession
-    session.checkpoint_root(spark)
-    width = session.shuffle_partitions(spark)
-    return graph_edges(pages).repartition(width, "src").checkpoint(eager=True)
+    def release(self) -> None:
+        """Drop the catalog entries of the stored tables; their files stay."""
+        for table in snapshots.child_folders(self.spark, self.folder):
+            snapshots.forget_bucketed(self.spark, table)
 
 
 def pagerank(
@@ -214,20 +225,20 @@ def pagerank(
     resumes after its newest committed round.
     """
     spark = pages.sparkSession
-    rounds = RoundStore(store or session.scratch_dir(spark, "rank"))
+    rounds = RoundStore(spark, store or session.scratch_dir(spark, "rank"))
     graph = pages.select("url", "out_degree", "outlinks", "rank")
-    done = rounds.last(spark, rule.iterations)
+    done = rounds.last(rule.iterations)
     if done < 0:
         rounds.write(rank_nodes(graph, rule), 0)
         done = 0
     if done < rule.iterations:
-        edges = _partitioned_edges(graph)
-        ranks = rounds.read(spark, done)
+        edges = rounds.edges(graph)
+        ranks = rounds.read(done)
         for n in range(done + 1, rule.iterations + 1):
             rounds.write(rank_round(ranks, edges, rule), n)
-            ranks = rounds.read(spark, n)
-        edges.unpersist()
-    return rounds.read(spark, rule.iterations).select("url", "rank")
+            ranks = rounds.read(n)
+    rounds.release()
+    return snapshots.read_snapshot(spark, rounds.path(rule.iterations)).select("url", "rank")
 
 
 def pagerank_rounds(
@@ -237,9 +248,9 @@ def pagerank_rounds(
     spark = pages.sparkSession
     folder = store or session.scratch_dir(spark, "rank")
     pagerank(pages, rule, store=folder)
-    rounds = RoundStore(folder)
+    rounds = RoundStore(spark, folder)
     parts = [
-        rounds.read(spark, n)
+        snapshots.read_snapshot(spark, rounds.path(n))
         .filter(F.col("rank").isNotNull())
         .select(F.lit(n).alias("round"), "url", "rank")
         for n in range(1, rule.iterations + 1)

@@ -10,6 +10,7 @@ Older snapshots are left in place for readers still using them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,15 @@ def _markers(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(folder))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly inside ``path`` (none if it is missing)."""
+    fs, jvm = _hadoop(spark, path)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.exists(folder):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(folder) if st.isDirectory())
+
+
 def is_snapshot_table(spark: SparkSession, path: str) -> bool:
     return bool(_markers(spark, path))
 
@@ -79,3 +89,53 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no committed snapshot under {path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(location)
+
+
+def _bucketed_name(path: str) -> str:
+    return "crawlindex_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> str:
+    """Write ``df`` bucketed and sorted by ``key`` as the table's next snapshot.
+
+    The snapshot is an external catalog table over its own folder, so later
+    joins on ``key`` with the same bucket count need no shuffle.
+    """
+    spark = df.sparkSession
+    name = f"{latest_version(spark, path) + 1:010d}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/v-{name}"
+    (
+        df.write.bucketBy(buckets, key)
+        .sortBy(key)
+        .mode("errorifexists")
+        .option("path", target)
+        .saveAsTable(_bucketed_name(target))
+    )
+    fs, jvm = _hadoop(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKERS}/{name}"), False).close()
+    return target
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """The current snapshot as a bucketed table, registering it if this session has not."""
+    location = current_snapshot(spark, path)
+    if location is None:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
+    name = _bucketed_name(location)
+    if not spark.catalog.tableExists(name):
+        fields = spark.read.parquet(location).schema.fields
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+    return spark.table(name)
+
+
+def forget_bucketed(spark: SparkSession, path: str) -> None:
+    """Drop the catalog entries of a bucketed table's snapshots (files stay)."""
+    for marker in _markers(spark, path):
+        name = _bucketed_name(f"{path.rstrip('/')}/v-{marker}")
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
