@@ -67,8 +67,12 @@ def latest_crawl_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_fetched(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct stored versions whose status is 2."""
-    return crawl_ops.filter_fetched(crawl_ops.distinct_versions(_crawl(spark, folder)))
+    """Distinct stored versions whose status is 2.
+
+    Copies of a version share its status, so filtering first is equivalent and
+    lets the predicate reach the Parquet scan.
+    """
+    return crawl_ops.distinct_versions(crawl_ops.filter_fetched(_crawl(spark, folder)))
 
 
 def default_text(spark: SparkSession, folder: str) -> DataFrame:
