@@ -204,10 +204,7 @@ def pagerank_warm_start(
 ) -> DataFrame:
     """Nine coded rounds continuing from the stored ranks and out-degrees."""
     folders = _folders(spark, out, "rank-warm")
-    pages = _page_state(spark, folder)
-    table = indexing.write_pages(
-        indexing.rank_pages(pages, rank.CODED, folders.ranks), folders.pages
-    )
+    table = indexing.rank_page_table(_page_state(spark, folder), rank.CODED, folders)
     return table.select("url", "rank")
 
 
@@ -233,9 +230,8 @@ def pagerank_documented(
 def pagerank_trace(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Coded ranks after each of the nine rounds."""
     folders = _folders(spark, out, "rank-trace")
-    pages = indexing.write_pages(_clean(spark, folder), folders.clean)
-    start = pages.withColumn("rank", F.lit(None).cast("double"))
-    return rank.pagerank_rounds(start, rank.CODED, store=folders.ranks)
+    indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
+    return rank.stored_rounds(spark, folders.ranks, rank.CODED.iterations)
 
 
 def top_ranked_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -252,12 +248,10 @@ def top_ranked_pages(spark: SparkSession, folder: str, out: str | None = None) -
 def _keywords_written(spark, folder, style, out, name) -> DataFrame:
     folders = _folders(spark, out, name)
     pages = indexing.write_pages(_clean(spark, folder), folders.clean)
-    fresh = keywords.extract_keywords(pages, style)
     with_kw = pages.withColumn("rank", F.lit(None).cast("double")).withColumn(
         "keyword", F.lit(None).cast("string")
     )
-    indexing.write_pages(merge.upsert_columns(with_kw, fresh), folders.pages)
-    table = snapshots.read_snapshot(spark, folders.pages, schemas.PAGE)
+    table = indexing.write_pages(keywords.with_keywords(with_kw, style), folders.pages)
     return table.filter(F.col("keyword").isNotNull()).select("url", "keyword")
 
 
@@ -286,8 +280,7 @@ def concat_keyword(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_keywords(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Coded keywords re-extracted from the stored table and written back by URL."""
-    pages = _page_state(spark, folder)
-    updated = merge.upsert_columns(pages, keywords.extract_keywords(pages, "coded"))
+    updated = keywords.with_keywords(_page_state(spark, folder), "coded")
     return indexing.write_pages(updated, _out(spark, out, "upsert-keywords"))
 
 

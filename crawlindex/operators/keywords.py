@@ -59,3 +59,14 @@ def extract_keywords(pages: DataFrame, style: str = "coded") -> DataFrame:
 def first_keyword_per_url(candidates: DataFrame) -> DataFrame:
     """One keyword per URL: the smallest in code-point order, compared exactly."""
     return candidates.groupBy("url").agg(F.min("keyword").alias("keyword"))
+
+
+def with_keywords(pages: DataFrame, style: str = "coded") -> DataFrame:
+    """The page table with a new keyword on every candidate; others keep the stored one.
+
+    A narrow column update: the page table is not joined or shuffled.
+    """
+    rule = {"coded": coded_keyword, "documented": documented_keyword}[style]
+    return pages.withColumn(
+        "keyword", F.when(is_candidate(), rule()).otherwise(F.col("keyword"))
+    )

@@ -215,17 +215,13 @@ class RoundStore:
             snapshots.forget_bucketed(self.spark, table)
 
 
-def pagerank(
-    pages: DataFrame, rule: RankRule = CODED, *, store: str | None = None
-) -> DataFrame:
-    """Run ``rule.iterations`` rounds over the page table; (url, rank) per node.
+def run_rounds(pages: DataFrame, rule: RankRule, rounds: RoundStore) -> DataFrame:
+    """Run the rounds ``rounds`` does not hold yet; the last round, bucketed by URL.
 
-    ``pages`` needs url, out_degree, outlinks and rank (content is never
-    read).  ``store`` is the round folder; with an existing folder the run
-    resumes after its newest committed round.
+    The result is a catalog table over the stored round: joins with other
+    tables bucketed by URL need no shuffle.  Call ``rounds.release()`` once
+    it is no longer read.
     """
-    spark = pages.sparkSession
-    rounds = RoundStore(spark, store or session.scratch_dir(spark, "rank"))
     graph = pages.select("url", "out_degree", "outlinks", "rank")
     done = rounds.last(rule.iterations)
     if done < 0:
@@ -237,23 +233,33 @@ def pagerank(
         for n in range(done + 1, rule.iterations + 1):
             rounds.write(rank_round(ranks, edges, rule), n)
             ranks = rounds.read(n)
-    rounds.release()
-    return snapshots.read_snapshot(spark, rounds.path(rule.iterations)).select("url", "rank")
+    return rounds.read(rule.iterations)
 
 
-def pagerank_rounds(
+def pagerank(
     pages: DataFrame, rule: RankRule = CODED, *, store: str | None = None
 ) -> DataFrame:
-    """Ranks after every round: (round, url, rank) for non-null ranks."""
+    """Run ``rule.iterations`` rounds over the page table; (url, rank) per node.
+
+    ``pages`` needs url, out_degree, outlinks and rank (content is never
+    read).  ``store`` is the round folder; with an existing folder the run
+    resumes after its newest committed round.
+    """
     spark = pages.sparkSession
-    folder = store or session.scratch_dir(spark, "rank")
-    pagerank(pages, rule, store=folder)
-    rounds = RoundStore(spark, folder)
+    rounds = RoundStore(spark, store or session.scratch_dir(spark, "rank"))
+    run_rounds(pages, rule, rounds)
+    rounds.release()
+    return snapshots.read_snapshot(spark, rounds.path(rule.iterations)).select("url", "rank")
+
+
+def stored_rounds(spark, store: str, iterations: int) -> DataFrame:
+    """Ranks after every stored round: (round, url, rank) for non-null ranks."""
+    rounds = RoundStore(spark, store)
     parts = [
         snapshots.read_snapshot(spark, rounds.path(n))
         .filter(F.col("rank").isNotNull())
         .select(F.lit(n).alias("round"), "url", "rank")
-        for n in range(1, rule.iterations + 1)
+        for n in range(1, iterations + 1)
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -1,15 +1,18 @@
-"""The indexing pipeline and its re-runs.
+"""The indexing run and its re-runs.
 
 Stages run in order, each reading the table the previous stage wrote:
 
 1. clean: crawl rows -> page table snapshot;
 2. rank: rounds over the page table's link graph, each round stored;
-3. keywords: extracted from the ranked page table;
+3. keywords: set on the ranked page table, which is then stored;
 4. index: postings of pages with keyword and rank, written range-sorted.
 
-The page table with rank and keyword and the index are committed snapshots
-under the run folder, so a failed stage leaves every earlier table readable,
-and readers never see a half-written one.
+Page tables passed between stages are stored bucketed by URL with the same
+bucket count as the rank rounds, so attaching the final ranks to the pages
+is a join of co-located buckets: after cleaning, the page table (the only
+table carrying page text) is never shuffled again until the index is sorted.
+Every table is a committed snapshot under the run folder, so a failed stage
+leaves each earlier table readable and readers never see a half-written one.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from crawlindex.operators import clean, index, keywords, merge, rank
 from crawlindex.plans.profiles import CODED, Profile
 from crawlindex.sources import snapshots
 
+PAGE_COLUMNS = schemas.PAGE.fieldNames()
+
 
 @dataclass(frozen=True)
 class RunFolders:
@@ -68,68 +73,99 @@ def write_index(postings: DataFrame, path: str) -> DataFrame:
     return snapshots.read_snapshot(postings.sparkSession, path, schemas.POSTINGS)
 
 
-def rank_pages(
-    pages: DataFrame, rule: rank.RankRule, rounds_folder: str
-) -> DataFrame:
-    """The page table with its ranks replaced by ``rule``'s result; stubs inserted."""
-    ranks = rank.pagerank(pages, rule, store=rounds_folder)
-    ranked = pages.drop("rank").join(ranks, "url", "full_outer")
-    return ranked.select(*[f.name for f in schemas.PAGE.fields])
+class _Stages:
+    """Stage tables of one run, bucketed by URL; catalog entries dropped at the end."""
 
+    def __init__(self, spark: SparkSession, folders: RunFolders):
+        self.spark = spark
+        self.folders = folders
+        self.rounds = rank.RoundStore(spark, folders.ranks)
+        self.buckets = self.rounds.buckets
+        self.tables: list[str] = []
 
-def keyword_pages(pages: DataFrame, style: str) -> DataFrame:
-    """The page table with new keywords set by URL; others keep their stored one."""
-    fresh = keywords.extract_keywords(pages, style)
-    return merge.upsert_columns(pages, fresh)
+    def store(self, df: DataFrame, path: str) -> DataFrame:
+        snapshots.write_bucketed(df, path, "url", self.buckets)
+        self.tables.append(path)
+        return snapshots.read_bucketed(self.spark, path, "url", self.buckets)
 
+    def release(self) -> None:
+        self.rounds.release()
+        for path in self.tables:
+            snapshots.forget_bucketed(self.spark, path)
 
-def index_pages(pages: DataFrame, folders: RunFolders, profile: Profile) -> DataFrame:
-    """Rank, keyword and index a cleaned page table stored at ``folders.clean``."""
-    spark = pages.sparkSession
-    with_columns = pages.select(
-        *pages.columns,
-        F.lit(None).cast("double").alias("rank"),
-        F.lit(None).cast("string").alias("keyword"),
-    )
-    ranked = rank_pages(with_columns, profile.rank_rule, folders.ranks)
-    keyed = keyword_pages(ranked, profile.keyword_style)
-    table = write_pages(keyed, folders.pages)
-    postings = index.build_index(table)
-    write_index(postings, folders.index)
-    return snapshots.read_snapshot(spark, folders.index, schemas.POSTINGS)
 
+def _with_rank_and_keyword(pages: DataFrame) -> DataFrame:
+    for name, kind in (("rank", "double"), ("keyword", "string")):
+        if name not in pages.columns:
+            pages = pages.withColumn(name, F.lit(None).cast(kind))
+    return pages.select(*PAGE_COLUMNS)
 
-def crawl_to_index(
-    crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
+
+def _rank_and_keyword(stages: _Stages, pages: DataFrame, profile: Profile, keyword: bool) -> DataFrame:
+    """Stored page table with ``profile``'s ranks (stubs inserted) and, if asked, keywords."""
+    ranks = rank.run_rounds(pages, profile.rank_rule, stages.rounds)
+    ranked = pages.drop("rank").join(ranks.select("url", "rank"), "url", "full_outer")
+    table = ranked.select(*PAGE_COLUMNS)
+    if keyword:
+        table = keywords.with_keywords(table, profile.keyword_style)
+    return stages.store(table, stages.folders.pages)
+
+
+def _run_from_pages(
+    stages: _Stages, pages: DataFrame, profile: Profile, old_index: DataFrame | None = None
 ) -> DataFrame:
-    """Clean, rank, keyword and index a crawl; returns the stored postings."""
-    spark = crawl.sparkSession
-    folders = folders or RunFolders.fresh(spark, f"index-{profile.name}")
-    pages = write_pages(clean.clean_pages(crawl), folders.clean)
-    return index_pages(pages, folders, profile)
+    table = _rank_and_keyword(stages, pages, profile, keyword=True)
+    postings = index.build_index(table)
+    if old_index is not None:
+        postings = merge.merge_index(old_index, postings)
+    write_index(postings, stages.folders.index)
+    stages.release()
+    return snapshots.read_snapshot(stages.spark, stages.folders.index, schemas.POSTINGS)
 
 
 def crawl_rows_to_index(
     rows: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
 ) -> DataFrame:
-    """As ``crawl_to_index`` for crawl rows that hold one version per key."""
+    """Clean, rank, keyword and index crawl rows that hold one version per key."""
     spark = rows.sparkSession
-    folders = folders or RunFolders.fresh(spark, f"index-{profile.name}")
-    pages = write_pages(clean.clean_rows(rows), folders.clean)
-    return index_pages(pages, folders, profile)
+    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"index-{profile.name}"))
+    pages = stages.store(_with_rank_and_keyword(clean.clean_rows(rows)), stages.folders.clean)
+    return _run_from_pages(stages, pages, profile)
+
+
+def crawl_to_index(
+    crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
+) -> DataFrame:
+    """Clean, rank, keyword and index a crawl export; returns the stored postings."""
+    spark = crawl.sparkSession
+    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"index-{profile.name}"))
+    pages = stages.store(_with_rank_and_keyword(clean.clean_pages(crawl)), stages.folders.clean)
+    return _run_from_pages(stages, pages, profile)
 
 
 def ranked_pages(
     crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
 ) -> DataFrame:
-    """Clean and rank a crawl; the page table with ranks and stubs, stored."""
+    """Clean and rank a crawl; the stored page table with ranks and stubs."""
     spark = crawl.sparkSession
-    folders = folders or RunFolders.fresh(spark, f"rank-{profile.name}")
-    pages = write_pages(clean.clean_pages(crawl), folders.clean)
-    with_rank = pages.withColumn("rank", F.lit(None).cast("double")).withColumn(
-        "keyword", F.lit(None).cast("string")
-    )
-    return write_pages(rank_pages(with_rank, profile.rank_rule, folders.ranks), folders.pages)
+    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"rank-{profile.name}"))
+    pages = stages.store(_with_rank_and_keyword(clean.clean_pages(crawl)), stages.folders.clean)
+    _rank_and_keyword(stages, pages, profile, keyword=False)
+    stages.release()
+    return snapshots.read_snapshot(spark, stages.folders.pages, schemas.PAGE)
+
+
+def rank_page_table(
+    pages: DataFrame, rule: rank.RankRule, folders: RunFolders
+) -> DataFrame:
+    """Continue ranking a stored page table from its ranks; the stored result."""
+    spark = pages.sparkSession
+    stages = _Stages(spark, folders)
+    stored = stages.store(pages.select(*PAGE_COLUMNS), folders.clean)
+    profile = Profile("custom", rule, "coded", "")
+    _rank_and_keyword(stages, stored, profile, keyword=False)
+    stages.release()
+    return snapshots.read_snapshot(spark, folders.pages, schemas.PAGE)
 
 
 def refresh_all(
@@ -146,13 +182,7 @@ def refresh_all(
     URL, stale postings stay).  Returns the merged index.
     """
     spark = crawl.sparkSession
-    folders = folders or RunFolders.fresh(spark, f"refresh-{profile.name}")
-    merged = write_pages(
-        merge.merge_pages(old_pages, clean.clean_pages(crawl)), folders.clean
-    )
-    ranked = rank_pages(merged, profile.rank_rule, folders.ranks)
-    table = write_pages(keyword_pages(ranked, profile.keyword_style), folders.pages)
-    fresh = index.build_index(table)
-    merged_index = merge.merge_index(index.build_index(old_pages), fresh)
-    write_index(merged_index, folders.index)
-    return snapshots.read_snapshot(spark, folders.index, schemas.POSTINGS)
+    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"refresh-{profile.name}"))
+    merged = merge.merge_pages(old_pages, clean.clean_pages(crawl))
+    pages = stages.store(merged.select(*PAGE_COLUMNS), stages.folders.clean)
+    return _run_from_pages(stages, pages, profile, old_index=index.build_index(old_pages))
