@@ -234,6 +234,17 @@ def pagerank_trace(spark: SparkSession, folder: str, out: str | None = None) ->
     return rank.stored_rounds(spark, folders.ranks, rank.CODED.iterations)
 
 
+def rank_convergence(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per coded round: ranked nodes, nodes whose rank moved, largest moves, rank total."""
+    folders = _folders(spark, out, "rank-convergence")
+    indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
+    changes = rank.round_changes(spark, folders.ranks, rank.CODED.iterations)
+    stored = session.scratch_dir(spark, "rank-convergence-result")
+    snapshots.write_snapshot(changes.coalesce(1), stored)
+    rank.RoundStore(spark, folders.ranks).release()
+    return snapshots.read_snapshot(spark, stored)
+
+
 def top_ranked_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The hundred best-ranked nodes under the coded rule, stubs included."""
     table = indexing.ranked_pages(

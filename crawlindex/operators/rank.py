@@ -265,3 +265,37 @@ def stored_rounds(spark, store: str, iterations: int) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def round_changes(spark, store: str, iterations: int) -> DataFrame:
+    """How far ranks still move: one row per round from the stored rounds.
+
+    round, nodes (with a rank after the round), changed (rank differs from the
+    previous round, appearing counts), max_change (largest absolute change),
+    max_relative_change (largest change relative to the previous rank) and
+    total (sum of ranks).  Consecutive rounds are bucketed alike, so each
+    comparison is a join of co-located buckets.
+    """
+    rounds = RoundStore(spark, store)
+    parts = []
+    for n in range(1, iterations + 1):
+        now = rounds.read(n).select("url", F.col("rank").alias("now"))
+        before = rounds.read(n - 1).select("url", F.col("rank").alias("before"))
+        delta = F.abs(F.col("now") - F.col("before"))
+        moved = F.col("now").isNotNull() & (
+            F.col("before").isNull() | (F.col("now") != F.col("before"))
+        )
+        parts.append(
+            now.join(before, "url", "left").agg(
+                F.lit(n).alias("round"),
+                F.count("now").alias("nodes"),
+                F.count(F.when(moved, 1)).alias("changed"),
+                F.max(delta).alias("max_change"),
+                F.max(delta / F.abs(F.col("before"))).alias("max_relative_change"),
+                F.sum("now").alias("total"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

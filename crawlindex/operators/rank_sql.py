@@ -107,3 +107,14 @@ best AS (SELECT url, rank FROM r9 WHERE rank IS NOT NULL ORDER BY {RANK_ORDER} L
 SELECT CAST(row_number() OVER (ORDER BY {RANK_ORDER}) AS INTEGER) AS position, url, rank,
        url IN (SELECT url FROM clean) AS is_page
 FROM best"""
+
+RANK_CONVERGENCE_SQL = f"WITH {coded_crawl_ranks()} " + " UNION ALL ".join(
+    f"""SELECT {k}::INTEGER AS round, count(n.rank) AS nodes,
+       count(CASE WHEN n.rank IS NOT NULL AND (p.rank IS NULL OR n.rank <> p.rank) THEN 1 END)
+         AS changed,
+       max(abs(n.rank - p.rank)) AS max_change,
+       max(abs(n.rank - p.rank) / abs(p.rank)) AS max_relative_change,
+       sum(n.rank) AS total
+FROM r{k} n LEFT JOIN r{k - 1} p ON p.url = n.url"""
+    for k in range(1, 10)
+)

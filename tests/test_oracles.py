@@ -68,6 +68,7 @@ RANKED_JOBS = [
     (jobs.pagerank_trace, rank_sql.PAGERANK_TRACE_SQL),
     (jobs.pagerank_warm_start, rank_sql.PAGERANK_WARM_START_SQL),
     (jobs.top_ranked_pages, rank_sql.TOP_RANKED_PAGES_SQL),
+    (jobs.rank_convergence, rank_sql.RANK_CONVERGENCE_SQL),
     (jobs.crawl_to_index_coded, indexing_sql.CRAWL_TO_INDEX_CODED_SQL),
     (jobs.crawl_to_index_documented, indexing_sql.CRAWL_TO_INDEX_DOCUMENTED_SQL),
     (jobs.index_keyword_stats, indexing_sql.INDEX_KEYWORD_STATS_SQL),
