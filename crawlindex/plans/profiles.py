@@ -1,9 +1,9 @@
 """The two readings of the indexing rules.
 
-``coded`` is what the original jobs compute: nine rounds without a floor,
-title + first inlink URL as keyword, postings stored without a separator.
-``documented`` is what their comments describe: ten rounds with a 0.15
-floor, title + ',' + first anchor text, postings separated by '##'.
+``coded`` is the default: nine rounds without a floor, title + first inlink
+URL as keyword, postings stored without a separator.  ``documented`` gives a
+more conventional index: ten rounds with a 0.15 floor for every node,
+title + ',' + first anchor text as keyword, postings separated by '##'.
 """
 
 from __future__ import annotations
