@@ -47,15 +47,24 @@ def decode_crawl_cells(cells: DataFrame) -> DataFrame:
     """Typed crawl rows (no version time) from raw cells; one row per row key.
 
     Text is UTF-8 with ill-formed bytes replaced; status must be exactly four
-    bytes; a row without link cells has a null map.  Only cells the layout
-    names take part, so other families never reach the pivot shuffle.
+    bytes; a row without link cells has a null map.  Cells the layout does
+    not name still give their row key a row, but their bytes are dropped
+    before the shuffle.
     """
     wanted = (
         ((F.col("family") == "f") & F.col("qualifier").isin("bas", "st"))
         | ((F.col("family") == "p") & F.col("qualifier").isin("t", "c"))
         | F.col("family").isin(*LINK_FAMILIES)
     )
-    newest = latest_cells(cells.filter(wanted))
+    named = F.when(wanted, F.col("family")).otherwise(F.lit(""))
+    slim = cells.select(
+        "row_key",
+        named.alias("family"),
+        F.when(wanted, F.col("qualifier")).otherwise(F.lit("")).alias("qualifier"),
+        F.when(wanted, F.col("value")).alias("value"),
+        "ts",
+    )
+    newest = latest_cells(slim)
     return newest.groupBy("row_key").agg(
         _scalar("f", "bas", codecs.decode_text("value")).alias("base_url"),
         _scalar("f", "st", codecs.decode_int32("value")).alias("status"),

@@ -90,3 +90,16 @@ def test_golden_crawl_round_trip(spark):
     crawl = golden.crawl(spark)
     encoded = cells.encode_crawl_cells(crawl)
     assert encoded.filter("family = 'f' AND qualifier = 'st'").count() == 9
+
+
+def test_row_with_only_ignored_cells_still_has_a_row(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1)
+    raw = spark.createDataFrame(
+        [("r1", "f", "ts", b"\x00" * 8, t), ("r1", "mtdt", "x", b"1", t), ("r2", "p", "t", b"T", t)],
+        schemas.CELLS,
+    )
+    got = {r.row_key: r for r in cells.decode_crawl_cells(raw).collect()}
+    assert set(got) == {"r1", "r2"}
+    assert got["r1"].title is None and got["r1"].outlinks is None and got["r2"].title == "T"
