@@ -445,6 +445,13 @@ def refresh_index(spark: SparkSession, folder: str, out: str | None = None) -> D
     return indexing.write_index(merge.merge_index(old, new), f"{folders.root}/merged_index")
 
 
+def stale_postings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Postings of the stored table's index that the crawl's coded index no longer backs."""
+    old = index.build_index(_page_state(spark, folder))
+    new = crawl_to_index_coded(spark, folder, out)
+    return merge.stale_postings(old, new, _clean(spark, folder))
+
+
 def refresh_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All four stages re-run over the crawl into the stored page table and index."""
     folders = _folders(spark, out, "refresh-all")

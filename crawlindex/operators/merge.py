@@ -79,3 +79,24 @@ def merge_index(old: DataFrame, new: DataFrame) -> DataFrame:
     keys = ["keyword", "url"]
     stale = old.join(new.select(*keys), keys, "left_anti")
     return new.unionByName(stale.select(*new.columns))
+
+
+def stale_postings(old: DataFrame, new: DataFrame, pages: DataFrame) -> DataFrame:
+    """Old postings a merge keeps although the new index does not back them, and why.
+
+    ``reason`` is ``page_gone`` when the URL is no longer a page,
+    ``not_indexed`` when the page has no new posting (no keyword or no rank),
+    and ``keyword_changed`` when the page is now listed under another keyword.
+    A URL has at most one new posting, so every join here is on unique keys.
+    """
+    keys = ["keyword", "url"]
+    unbacked = old.select(*keys).join(new.select(*keys), keys, "left_anti")
+    flagged = unbacked.join(
+        pages.select("url", F.lit(True).alias("_page")), "url", "left"
+    ).join(new.select("url", F.lit(True).alias("_listed")), "url", "left")
+    reason = (
+        F.when(F.col("_page").isNull(), F.lit("page_gone"))
+        .when(F.col("_listed").isNull(), F.lit("not_indexed"))
+        .otherwise(F.lit("keyword_changed"))
+    )
+    return flagged.select("keyword", "url", reason.alias("reason"))

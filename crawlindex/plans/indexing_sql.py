@@ -89,3 +89,12 @@ UNION ALL
 SELECT o.keyword, o.url, o.rank, o.content FROM old_postings o
 WHERE NOT EXISTS (SELECT 1 FROM new_postings n WHERE n.keyword = o.keyword AND n.url = o.url)"""
 
+
+STALE_POSTINGS_SQL = f"""{CODED_POSTINGS},
+{OLD_POSTINGS_CTE}
+SELECT o.keyword, o.url,
+       CASE WHEN o.url NOT IN (SELECT url FROM clean) THEN 'page_gone'
+            WHEN o.url NOT IN (SELECT url FROM postings) THEN 'not_indexed'
+            ELSE 'keyword_changed' END AS reason
+FROM old_postings o
+WHERE NOT EXISTS (SELECT 1 FROM postings n WHERE n.keyword = o.keyword AND n.url = o.url)"""

@@ -75,6 +75,7 @@ RANKED_JOBS = [
     (jobs.keyword_search_topk, indexing_sql.KEYWORD_SEARCH_TOPK_SQL),
     (jobs.refresh_index, indexing_sql.REFRESH_INDEX_SQL),
     (jobs.refresh_all, indexing_sql.REFRESH_ALL_SQL),
+    (jobs.stale_postings, indexing_sql.STALE_POSTINGS_SQL),
 ]
 
 
