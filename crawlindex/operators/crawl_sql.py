@@ -14,8 +14,6 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY fetch_time DESC) = 1
 )"""
 
-SCAN_CRAWL_SQL = "SELECT * FROM webpage"
-
 LATEST_CRAWL_VERSIONS_SQL = f"WITH {LATEST_CTE} SELECT * FROM latest"
 
 FILTER_FETCHED_SQL = f"WITH {VERSIONS_CTE} SELECT * FROM versions WHERE status = 2"

@@ -14,12 +14,13 @@ from crawlindex.operators import (
     rank_sql,
 )
 from crawlindex.plans import indexing_sql
-from crawlindex.sources import cells_sql
+from crawlindex.sources import cells_sql, tables_sql
 from tests import compare
 from tests.conftest import data_root
 
 ROW_JOBS = [
-    (jobs.scan_crawl, crawl_sql.SCAN_CRAWL_SQL),
+    (jobs.scan_crawl, tables_sql.SCAN_CRAWL_SQL),
+    (jobs.scan_pages, tables_sql.SCAN_PAGES_SQL),
     (jobs.latest_crawl_versions, crawl_sql.LATEST_CRAWL_VERSIONS_SQL),
     (jobs.filter_fetched, crawl_sql.FILTER_FETCHED_SQL),
     (jobs.default_text, crawl_sql.DEFAULT_TEXT_SQL),
