@@ -158,7 +158,10 @@ def _marked(rows: pa.RecordBatch, outermost: bool) -> pa.RecordBatch:
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """``(doc, version, start, last)``: first and last start of strings that occur elsewhere too."""
-    runs = stored(_all_runs(texts, length), "runs")
+    every = stored(_all_runs(texts, length), "runs")
+    # Most keys occur once and end here.  Stored, so that the join can split a frequent key.
+    often = stored(every.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    runs = stored(every.join(often, "key", "left_semi"), "repeated-runs")
     groups = stored(
         runs.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "version", "start", "starts")).alias("one")),
         "run-groups",
@@ -173,8 +176,9 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         .groupBy("doc", "version")
         .agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
     )
-    texts = texts.select("doc", "version", "data").dropDuplicates(["doc", "version"])
-    single = _equal_neighbours(_suffixes(texts.join(asked, ["doc", "version"]), length))
+    # A row that occurs twice gives its suffixes twice, and rightly so: all of them are repeated.
+    asked = texts.select("doc", "version", "data").join(asked, ["doc", "version"])
+    single = _equal_neighbours(_suffixes(asked, length))
     return whole.union(single.withColumn("last", F.col("start")))
 
 
