@@ -28,7 +28,7 @@ def links_or_empty(col: Column | str) -> Column:
 
 def link_count(col: Column | str) -> Column:
     """Number of entries, a '' key included; 0 for a null map."""
-    return F.coalesce(F.size(_c(col)), F.lit(0)).cast("int")
+    return F.size(links_or_empty(col)).cast("int")
 
 
 def linked_urls(col: Column | str) -> Column:

@@ -372,8 +372,11 @@ def crawl_to_index_documented(
 
 
 def write_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The coded index of the crawl, stored in keyword and URL order."""
-    return crawl_to_index_coded(spark, folder, out)
+    """The coded index of the crawl, stored at ``out`` in keyword and URL order.
+
+    Writing again replaces the table there; the run's own tables lie elsewhere.
+    """
+    return indexing.write_index(crawl_to_index_coded(spark, folder), _out(spark, out, "index"))
 
 
 def index_keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,10 +464,12 @@ def refresh_all(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 # Raw HTML ------------------------------------------------------------------
 
 
-def html_to_crawl(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl rows parsed from the raw HTML pages."""
+def html_to_crawl(
+    spark: SparkSession, folder: str, fetched_at: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """Crawl rows parsed from the raw HTML pages, all timed ``fetched_at``: the pages carry no time."""
     pages = scans.scan_html(spark, TableSet(folder).html)
-    return html.html_to_crawl(pages, F.lit(None).cast("timestamp"))
+    return html.html_to_crawl(pages, F.lit(fetched_at).cast("timestamp"))
 
 
 # Streams -------------------------------------------------------------------

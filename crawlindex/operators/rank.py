@@ -23,7 +23,8 @@ the lineage and lets a stopped run resume from the last stored round.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,14 +173,33 @@ class RoundStore:
     with the same bucket count, which is also the shuffle width of the
     per-round aggregation.  Both joins of a round then read co-located buckets
     and the only exchange left is the partially summed shares.  Round ``n`` is
-    committed before round ``n + 1`` reads it; a store reopened on the same
-    folder (even by a new driver) continues after its newest committed round.
+    committed before round ``n + 1`` reads it.  Rounds of different graphs or
+    rules lie in different runs: ``open_run`` continues after the newest
+    committed round of the same graph and rule (even for a new driver, and with
+    the bucket count the run began with), and starts afresh for any other.
     """
 
     def __init__(self, spark, folder: str, buckets: int | None = None):
         self.spark = spark
         self.buckets = buckets or session.shuffle_partitions(spark)
-        self.folder = f"{folder.rstrip('/')}/buckets-{self.buckets}"
+        self.root = folder.rstrip("/")
+        self.folder = f"{self.root}/run-none-{self.buckets}"
+        if snapshots.is_snapshot_table(spark, f"{self.root}/newest-run"):
+            self._use(snapshots.read_snapshot(spark, f"{self.root}/newest-run").first().run)
+
+    def _use(self, run: str) -> None:
+        self.folder = f"{self.root}/{run}"
+        self.buckets = int(run.rsplit("-", 1)[1])
+
+    def open_run(self, graph: DataFrame, rule: RankRule) -> None:
+        """Turn to the run of this graph and rule, whatever its number of rounds."""
+        name = f"run-{_identity(graph, rule)}-"
+        runs = [f.rsplit("/", 1)[1] for f in snapshots.child_folders(self.spark, self.root)]
+        run = next((r for r in runs if r.startswith(name)), f"{name}{self.buckets}")
+        self._use(run)
+        snapshots.write_snapshot(
+            self.spark.range(1).select(F.lit(run).alias("run")), f"{self.root}/newest-run"
+        )
 
     def path(self, n: int) -> str:
         return f"{self.folder}/round-{n:04d}"
@@ -215,6 +235,13 @@ class RoundStore:
             snapshots.forget_bucketed(self.spark, table)
 
 
+def _identity(graph: DataFrame, rule: RankRule) -> str:
+    """A digest of all that ranking reads: URLs, degrees, link targets, stored ranks and the rule."""
+    row = F.xxhash64("url", "out_degree", "rank", F.array_sort(F.map_keys("outlinks")))
+    sums = graph.agg(F.count("*"), F.bit_xor(row), F.sum(row % 1_000_000_007)).first()
+    return hashlib.sha256(f"{tuple(sums)} {replace(rule, iterations=0)}".encode()).hexdigest()[:20]
+
+
 def run_rounds(pages: DataFrame, rule: RankRule, rounds: RoundStore) -> DataFrame:
     """Run the rounds ``rounds`` does not hold yet; the last round, bucketed by URL.
 
@@ -223,6 +250,7 @@ def run_rounds(pages: DataFrame, rule: RankRule, rounds: RoundStore) -> DataFram
     it is no longer read.
     """
     graph = pages.select("url", "out_degree", "outlinks", "rank")
+    rounds.open_run(graph, rule)
     done = rounds.last(rule.iterations)
     if done < 0:
         rounds.write(rank_nodes(graph, rule), 0)
@@ -242,8 +270,8 @@ def pagerank(
     """Run ``rule.iterations`` rounds over the page table; (url, rank) per node.
 
     ``pages`` needs url, out_degree, outlinks and rank (content is never
-    read).  ``store`` is the round folder; with an existing folder the run
-    resumes after its newest committed round.
+    read).  ``store`` is the round folder; a stopped run over the same pages and
+    rule resumes there after its newest committed round.
     """
     spark = pages.sparkSession
     rounds = RoundStore(spark, store or session.scratch_dir(spark, "rank"))

@@ -3,13 +3,12 @@
 Iterative and multi-stage jobs store their intermediate tables under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), so that a lost
 executor or a restarted driver can pick up from stored data instead of
-recomputing a long lineage.  The folder is read from the session; only a
-local session without one gets a private temporary folder.
+recomputing a long lineage.  The folder is read from the session; a
+local session without one uses a folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making sure RDD checkpoints use it.
 
-    A local session without a configured folder gets a fresh temporary one;
+    A local session without a configured folder gets one in its warehouse;
     a cluster session without one is an error, because executors cannot
     share a machine-local folder.
     """
@@ -32,7 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors"
             )
-        configured = tempfile.mkdtemp(prefix="crawlindex-ckpt-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/crawlindex-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -36,20 +36,43 @@ def _visible_text(col: Column) -> Column:
 
 
 def _resolve(href: Column, page_url: Column) -> Column:
-    """Absolute URL of ``href`` relative to ``page_url``; fragments dropped."""
+    """Absolute URL of ``href`` relative to ``page_url``; null if it leads to no page.
+
+    Fragments are dropped, ``.`` and ``..`` steps are taken, and only http and
+    https lead to pages.
+    """
     scheme = F.regexp_extract(page_url, _URL, 1)
     host = F.regexp_extract(page_url, _URL, 2)
     path = F.regexp_extract(page_url, _URL, 3)
     folder = F.regexp_replace(F.regexp_replace(path, r"\?.*$", ""), r"[^/]*$", "")
     h = F.regexp_replace(F.trim(href), r"#.*$", "")
     origin = F.concat(scheme, F.lit("://"), host)
-    return (
-        F.when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
+    whole = (
+        F.when(h.rlike(r"(?i)^https?://"), h)
+        .when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.lit(None))
         .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
         .when(h.startswith("/"), F.concat(origin, h))
         .when(h == "", F.lit(None))
+        .when(h.startswith("?"), F.concat(origin, F.regexp_replace(path, r"\?.*$", ""), h))
         .otherwise(F.concat(origin, F.when(folder == "", F.lit("/")).otherwise(folder), h))
     )
+    return F.when(whole.rlike(r"^[^?]*/\.\.?(/|\?|$)"), _without_dot_steps(whole)).otherwise(whole)
+
+
+def _without_dot_steps(url: Column) -> Column:
+    """The URL with ``.`` steps left out and each ``..`` step undoing the one before it."""
+    origin = F.regexp_extract(url, r"^[^:]+://[^/?]*", 0)
+    path = F.regexp_extract(url, r"^[^:]+://[^/?]*/([^?]*)", 1)
+    query = F.regexp_extract(url, r"\?.*$", 0)
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.array_append(done, step)),
+    )
+    folder = F.when(path.rlike(r"(^|/)\.\.?$") & (F.size(steps) > 0), F.lit("/")).otherwise(F.lit(""))
+    return F.concat(origin, F.lit("/"), F.array_join(steps, "/"), folder, query)
 
 
 def crawl_key(url: Column) -> Column:

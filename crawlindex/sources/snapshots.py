@@ -56,6 +56,12 @@ def resolve(spark: SparkSession, path: str) -> str:
     return current_snapshot(spark, path) or path
 
 
+def snapshot_before(spark: SparkSession, path: str, version: int) -> str | None:
+    """Folder of the newest committed snapshot with a number below ``version``."""
+    names = [m for m in _markers(spark, path) if int(m.split("-")[0]) < version]
+    return f"{path.rstrip('/')}/v-{names[-1]}" if names else None
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
     names = _markers(spark, path)
     return int(names[-1].split("-")[0]) if names else -1
@@ -73,7 +79,9 @@ def write_snapshot(
     spark = df.sparkSession
     if version is None:
         version = latest_version(spark, path) + 1
-    name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+    # A version that is written again comes after its earlier attempts.
+    attempt = sum(int(m.split("-")[0]) == version for m in _markers(spark, path))
+    name = f"{version:010d}-{attempt:04d}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/v-{name}"
     df.write.mode("errorifexists").parquet(target)
     fs, jvm = _hadoop(spark, path)

@@ -27,8 +27,8 @@ class CellBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = tables.read_or_empty(spark, self.cells_path, LATEST_CELL)
-        rows = tables.read_or_empty(spark, self.rows_path, schemas.CRAWL_ROW)
+        stored = tables.read_before(spark, self.cells_path, LATEST_CELL, batch_id)
+        rows = tables.read_before(spark, self.rows_path, schemas.CRAWL_ROW, batch_id)
         incoming = cell_ops.latest_cells(batch).select(*LATEST_CELL.fieldNames())
         known = stored.select(*cell_ops.CELL_KEY, F.col("ts").alias("_stored_ts"))
         newer = (

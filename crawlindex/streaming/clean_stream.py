@@ -28,8 +28,8 @@ class CleanBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = tables.read_or_empty(spark, self.versions_path, schemas.CRAWL)
-        pages = tables.read_or_empty(spark, self.pages_path, schemas.CLEAN_PAGE)
+        stored = tables.read_before(spark, self.versions_path, schemas.CRAWL, batch_id)
+        pages = tables.read_before(spark, self.pages_path, schemas.CLEAN_PAGE, batch_id)
         incoming = crawl_ops.latest_versions(batch.select(*schemas.CRAWL.fieldNames()))
         known = stored.select("row_key", F.col("fetch_time").alias("_stored_time"))
         newer = (

@@ -22,6 +22,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The table as the batch before ``batch_id`` left it, so that a replayed batch starts alike.
+
+    A table with later batches belongs to a stream with another checkpoint; going
+    on from it would lose rows, so that is an error.
+    """
+    if snapshots.latest_version(spark, path) > batch_id:
+        raise ValueError(f"{path} holds later batches than {batch_id}: use its checkpoint or a new folder")
+    location = snapshots.snapshot_before(spark, path, batch_id)
+    return spark.read.schema(schema).parquet(location) if location else spark.createDataFrame([], schema)
+
+
 def commit(df: DataFrame, path: str, batch_id: int) -> None:
     snapshots.write_snapshot(df, path, version=batch_id)
 

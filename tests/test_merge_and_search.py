@@ -73,15 +73,14 @@ def test_topk_matches_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect()) == _brute_topk(requests, postings)
 
 
-def test_salted_lookups_match_brute_force(spark):
-    # Made-up lookups: one keyword asked by most requests, so it is salted.
+def test_lookups_of_one_frequent_keyword_match_brute_force(spark):
+    # Made-up lookups: one keyword asked by most requests, far more than any other.
     postings = [("Hub", f"u{i:02d}", float(i), "") for i in range(15)] + [("Calm", "c1", 1.0, "")]
     t = dt.datetime(2026, 3, 1)
     requests = [(i, t, "Hub") for i in range(40)] + [(100, t, "Calm"), (101, t, "Nope")]
     got = search.keyword_search_topk(
         spark.createDataFrame(requests, schemas.REQUEST),
         spark.createDataFrame(postings, schemas.POSTINGS),
-        hot_rows=5,
     )
     assert sorted(tuple(r) for r in got.collect()) == _brute_topk(requests, postings)
 

@@ -68,6 +68,29 @@ def test_stopped_run_resumes_from_last_stored_round(spark, tmp_folder):
     _close(fresh, golden.CODED_9)
 
 
+def test_rounds_of_another_crawl_or_rule_are_not_reused(spark, tmp_folder):
+    pages = clean.clean_pages(golden.crawl(spark)).withColumn("rank", F.lit(None).cast("double"))
+    changed = pages.where("url <> 'nowhere'").withColumn("outlinks", F.map_filter("outlinks", lambda k, _: k > "h"))
+    store = f"{tmp_folder}/shared"
+    for i, (graph, rule) in enumerate([(pages, rank.CODED), (changed, rank.CODED), (pages, rank.DOCUMENTED), (pages, rank.CODED)]):
+        fresh = _ranks(rank.pagerank(graph, rule, store=f"{tmp_folder}/fresh-{i}"))
+        _close(fresh, _ranks(rank.pagerank(graph, rule, store=store)))
+
+
+def test_stopped_run_resumes_with_another_shuffle_width(spark, tmp_folder):
+    pages = clean.clean_pages(golden.crawl(spark)).withColumn("rank", F.lit(None).cast("double"))
+    rank.pagerank(pages, rank.RankRule(iterations=3), store=tmp_folder)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        rounds = rank.RoundStore(spark, tmp_folder)
+        rounds.open_run(pages, rank.CODED)
+        assert rounds.last(9) == 3
+        _close(golden.CODED_9, _ranks(rank.pagerank(pages, rank.CODED, store=tmp_folder)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+
+
 def test_documented_ranks_sum_to_node_count_without_dead_ends(spark, tmp_folder):
     # Made-up cycle with a chord: every page links somewhere, so no rank mass is lost.
     rows = [

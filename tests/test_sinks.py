@@ -33,7 +33,7 @@ def test_written_pages_read_back_unchanged(spark, sf01, tmp_folder):
 
 def test_index_files_follow_keyword_order(spark, sf01, tmp_folder):
     stored = jobs.write_index(spark, sf01, tmp_folder)
-    folder = snapshots.current_snapshot(spark, f"{tmp_folder}/index").replace("file:", "")
+    folder = snapshots.current_snapshot(spark, tmp_folder).replace("file:", "")
     spans = []
     for path in sorted(glob.glob(f"{folder}/part-*.parquet")):
         table = pq.read_table(path, columns=["keyword", "url"]).to_pylist()
@@ -57,7 +57,9 @@ def test_html_to_crawl(spark):
     pages = spark.createDataFrame(
         [
             (1, "https://h.test/a/b.html", "<html><head><title>A &amp; B</title><script>x<y</script></head>"
-             "<body><a href=\"/c\">See <b>C</b></a> <a href='d.html'>D</a><a href=\"/c\">again</a></body></html>"),
+             "<body><a href=\"/c\">See <b>C</b></a> <a href='d.html'>D</a><a href=\"/c\">again</a>"
+             "<a href='../c#x'>up</a><a href='?x=1'>query</a><a href='mailto:x@h.test'>mail</a>"
+             "<a href='javascript:go()'>run</a><a href='./e/../f/'>steps</a></body></html>"),
             (2, "https://h.test/c", "<title>C</title><p>text</p><a href=\"https://h.test/a/b.html\">back</a>"),
         ],
         schemas.HTML_PAGE,
@@ -65,7 +67,8 @@ def test_html_to_crawl(spark):
     rows = {r.base_url: r for r in html.html_to_crawl(pages).collect()}
     a = rows["https://h.test/a/b.html"]
     assert a.title == "A & B" and a.row_key == "test.h:https/a/b.html" and a.status == 2
-    assert a.outlinks == {"https://h.test/c": "See C", "https://h.test/a/d.html": "D"}
+    assert a.outlinks == {"https://h.test/c": "See C", "https://h.test/a/d.html": "D",
+                          "https://h.test/a/b.html?x=1": "query", "https://h.test/a/f/": "steps"}
     assert a.inlinks == {"https://h.test/c": "back"}
     assert rows["https://h.test/c"].inlinks == {"https://h.test/a/b.html": "See C"}
     assert "x<y" not in a.content

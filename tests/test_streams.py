@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from crawlindex import schemas
 from crawlindex.operators import clean, search
 from crawlindex.sources import cells
@@ -62,6 +64,33 @@ def test_clean_stream_equals_batch_cleaning(spark, tmp_folder):
     assert urls == {"u1": "One", "u3": "Four", "u5": "Five", "u9": "Moved"}
 
 
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_clean_batch_may_stop_anywhere_and_run_again(spark, tmp_folder, monkeypatch, commits):
+    batches = [spark.createDataFrame(rows, schemas.CRAWL) for rows in ARRIVALS[:2]]
+    run = clean_stream.CleanBatches(tmp_folder)
+    run(batches[0], 0)
+    write, left = clean_stream.tables.commit, [commits]
+
+    def stopping(*args):
+        if not left[0]:
+            raise InterruptedError
+        left[0] -= 1
+        write(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(clean_stream.tables, "commit", stopping)
+        if commits < 2:
+            with pytest.raises(InterruptedError):
+                run(batches[1], 1)
+        else:
+            run(batches[1], 1)
+    run(batches[1], 1)
+    got = clean_stream.tables.read_or_empty(spark, run.pages_path, schemas.CLEAN_PAGE)
+    assert _rows(got) == _rows(clean.clean_pages(batches[0].union(batches[1])).select(*schemas.CLEAN_PAGE.fieldNames()))
+    with pytest.raises(ValueError, match="later batches"):
+        run(batches[0], 0)
+
+
 def test_cells_stream_keeps_the_newest_version(spark, tmp_folder):
     def enc(s):
         return s.encode("utf-8")
