@@ -421,6 +421,22 @@ def encode_page_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells.encode_page_cells(_page_state(spark, folder))
 
 
+def encode_index_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table's postings as cells of the index table, rank and text in one value."""
+    return cells.encode_index_cells(format_postings_coded(spark, folder))
+
+
+def decode_page_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Page rows read back from the cells that the stored table is written out as."""
+    return cells.decode_page_cells(encode_page_cells(spark, folder))
+
+
+def fetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Known URLs that are no pages yet, with link rank and last try, to plan the next crawl."""
+    crawl = _crawl(spark, folder)
+    return graph.fetch_list(crawl, clean_ops.clean_pages(crawl), pagerank_coded(spark, folder))
+
+
 def clean_pages_from_cells(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:

@@ -98,3 +98,19 @@ def inlink_audit(pages: DataFrame) -> DataFrame:
         F.coalesce("claimed", F.lit(False)).alias("claimed"),
         F.coalesce("linked", F.lit(False)).alias("linked"),
     ).filter(F.col("claimed") != F.col("linked"))
+
+
+def fetch_list(crawl: DataFrame, pages: DataFrame, ranks: DataFrame) -> DataFrame:
+    """url, rank, last_tried of every linked or tried URL that is not the URL of a page.
+
+    Targets are reduced to one row each before they meet the pages, so a target
+    that very many pages link to costs one row per map task.
+    """
+    newest = crawl.groupBy("row_key").agg(F.max_by("base_url", "fetch_time").alias("url"), F.max("fetch_time").alias("tried"))
+    linked = pages.select(F.explode(F.map_keys("outlinks")).alias("url"), F.lit(None).cast("timestamp").alias("tried"))
+    known = newest.select("url", "tried").union(linked).where("url <> ''").groupBy("url").agg(F.max("tried").alias("last_tried"))
+    return (
+        known.join(pages.select("url"), "url", "left_anti")
+        .join(ranks.select("url", "rank"), "url", "left")
+        .select("url", "rank", "last_tried")
+    )

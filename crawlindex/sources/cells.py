@@ -148,6 +148,16 @@ def encode_page_cells(pages: DataFrame) -> DataFrame:
     )
 
 
+def encode_index_cells(postings: DataFrame) -> DataFrame:
+    """One cell per formatted posting (keyword, url, posting), under its keyword."""
+    return postings.select(
+        F.col("keyword").alias("row_key"),
+        F.lit("page").alias("family"),
+        F.col("url").alias("qualifier"),
+        codecs.encode_text("posting").alias("value"),
+    )
+
+
 def decode_page_cells(cells: DataFrame) -> DataFrame:
     """Page rows from page-layout cells (the inverse of ``encode_page_cells``)."""
     def page(q, decoded):

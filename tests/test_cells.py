@@ -4,7 +4,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from crawlindex import schemas
+from crawlindex import jobs, schemas
 from crawlindex.functions import codecs
 from crawlindex.sources import cells, tables
 from tests import compare, golden
@@ -103,3 +103,27 @@ def test_row_with_only_ignored_cells_still_has_a_row(spark):
     got = {r.row_key: r for r in cells.decode_crawl_cells(raw).collect()}
     assert set(got) == {"r1", "r2"}
     assert got["r1"].title is None and got["r1"].outlinks is None and got["r2"].title == "T"
+
+
+def test_index_cells_hold_rank_and_text(spark, sf001):
+    built = {(r.keyword, r.url): (round(r.rank, 6), r.content) for r in jobs.build_index(spark, sf001).collect()}
+    found = {}
+    for r in jobs.encode_index_cells(spark, sf001).collect():
+        value = bytes(r.value).decode()
+        end = value.index(".") + 7
+        found[r.row_key, r.qualifier] = (float(value[:end]), value[end:])
+    assert found.keys() == built.keys()
+    assert all(abs(found[k][0] - built[k][0]) < 2e-6 and found[k][1] == built[k][1] for k in built)
+
+
+def test_fetch_list_names_what_is_no_page(spark, sf001):
+    crawl = jobs.latest_crawl_versions(spark, sf001).collect()
+    pages = {r.url: r for r in jobs.clean_pages(spark, sf001).collect()}
+    ranks = {r.url: r.rank for r in jobs.pagerank_coded(spark, sf001).collect()}
+    tried = {}
+    for r in crawl:
+        tried[r.base_url] = max(tried.get(r.base_url, r.fetch_time), r.fetch_time)
+    known = (set(tried) | {u for p in pages.values() for u in p.outlinks}) - {None, ""} - set(pages)
+    found = {r.url: (r.rank, r.last_tried) for r in jobs.fetch_list(spark, sf001).collect()}
+    assert {u: v[1] for u, v in found.items()} == {u: tried.get(u) for u in known}
+    assert all((v[0] is None) == (ranks.get(u) is None) for u, v in found.items())
