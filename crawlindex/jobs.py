@@ -113,7 +113,8 @@ def in_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_by_url(spark: SparkSession, folder: str) -> DataFrame:
     """One crawl record per base URL (smallest crawl key) among the newest versions."""
-    return crawl_ops.dedup_by_url(crawl_ops.latest_versions(_crawl(spark, folder)))
+    rows = _crawl(spark, folder).select("row_key", "fetch_time", "status", "base_url")
+    return crawl_ops.dedup_by_url(crawl_ops.latest_versions(rows))
 
 
 # Cleaning ------------------------------------------------------------------

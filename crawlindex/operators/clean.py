@@ -50,6 +50,13 @@ def clean_rows(crawl_rows: DataFrame) -> DataFrame:
 
 
 def clean_pages(crawl: DataFrame) -> DataFrame:
-    """Page table from the crawl export (versions and copies included)."""
-    cols = [f.name for f in schemas.CRAWL.fields]
-    return clean_rows(crawl_ops.latest_versions(crawl.select(*cols)))
+    """Page table from the crawl export (versions and copies included).
+
+    Each URL's row is chosen first; then only fetched rows are joined to the
+    choice.  The join and the removal of copies share one shuffle and sort, and
+    columns that the caller does not use are never read.
+    """
+    key = [*crawl_ops.VERSION_KEY, "base_url"]
+    fetched = crawl_ops.has_url(crawl_ops.filter_fetched(crawl.select(*schemas.CRAWL.fieldNames())))
+    chosen = fetched.join(crawl_ops.page_versions(crawl), key).dropDuplicates(key)
+    return page_rows(chosen).select(*PAGE_COLUMNS)

@@ -37,6 +37,17 @@ def latest_versions(crawl: DataFrame) -> DataFrame:
     return crawl.groupBy("row_key").agg(newest).select("row_key", "v.*")
 
 
+def page_versions(crawl: DataFrame) -> DataFrame:
+    """The (row_key, fetch_time, base_url) that speaks for each URL of the export.
+
+    It is the smallest crawl key whose newest version was fetched and has that URL.
+    Reads four narrow columns, so text is not moved to make the choice.
+    """
+    newest = latest_versions(crawl.select(*VERSION_KEY, "status", "base_url"))
+    smallest = F.min_by(F.struct(*VERSION_KEY), F.col("row_key")).alias("v")
+    return has_url(filter_fetched(newest)).groupBy("base_url").agg(smallest).select("v.*", "base_url")
+
+
 def filter_fetched(crawl: DataFrame, status: int = 2) -> DataFrame:
     """Rows whose fetch status equals ``status``; null and others are dropped."""
     return crawl.filter(F.col("status") == F.lit(status))

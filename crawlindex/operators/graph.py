@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from crawlindex.functions import links
 
+#: Tasks over which the edges to one page are spread when they are matched with it.
+EDGE_SLICES = 16
+
 
 def link_graph_edges(pages: DataFrame) -> DataFrame:
     """(src, dst, out_degree) for every page and outlinks key other than ''."""
@@ -24,14 +27,13 @@ def link_graph_edges(pages: DataFrame) -> DataFrame:
 
 
 def stub_targets(pages: DataFrame, edges: DataFrame | None = None) -> DataFrame:
-    """Link targets that are not pages, with the number of pages linking there."""
+    """Link targets that are not pages, with the number of pages linking there.
+
+    Edges are counted before they meet the pages, so a hub costs one row per map task.
+    """
     edges = link_graph_edges(pages) if edges is None else edges
-    outside = edges.join(
-        pages.select(F.col("url").alias("dst")), "dst", "left_anti"
-    )
-    return outside.groupBy(F.col("dst").alias("url")).agg(
-        F.count(F.lit(1)).alias("sources")
-    )
+    targets = edges.groupBy(F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("sources"))
+    return targets.join(pages.select("url"), "url", "left_anti")
 
 
 def link_graph_summary(pages: DataFrame) -> DataFrame:
@@ -80,15 +82,19 @@ def inlink_audit(pages: DataFrame) -> DataFrame:
 
     ``claimed``: src is a key of the page's inlinks; ``linked``: an edge
     src -> url exists.  Pairs are unique, so the full outer join on both
-    columns spreads even a heavily linked page over many partitions.
+    columns spreads even a heavily linked page over many partitions.  To tell
+    which targets are pages, edges are dealt by target and a slice of their
+    source, and every page URL is sent to all slices.
     """
     claimed = pages.select(
         "url", F.explode(links.linked_urls("inlinks")).alias("src")
     ).withColumn("claimed", F.lit(True))
-    page_urls = pages.select(F.col("url").alias("dst"))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SLICES - 1))).alias("slice")
+    page_urls = pages.select(F.col("url").alias("dst"), slices)
     linked = (
         link_graph_edges(pages)
-        .join(page_urls, "dst", "left_semi")
+        .withColumn("slice", F.pmod(F.hash("src"), F.lit(EDGE_SLICES)))
+        .join(page_urls, ["dst", "slice"], "left_semi")
         .select(F.col("dst").alias("url"), "src", F.lit(True).alias("linked"))
     )
     both = claimed.join(linked, ["url", "src"], "full_outer")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlindex.functions import codecs
+from crawlindex.functions import codecs, links
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 LINK_FAMILIES = ("ol", "il")
@@ -75,77 +75,50 @@ def decode_crawl_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _link_cells(df: DataFrame, column: str, family: str, *extra) -> DataFrame:
-    return df.select(
-        "row_key", F.explode(column).alias("qualifier", "text"), *extra
-    ).select(
-        "row_key",
-        F.lit(family).alias("family"),
-        "qualifier",
-        codecs.encode_text(F.coalesce("text", F.lit(""))).alias("value"),
-        *extra,
-    )
+def _encoded_cells(rows: DataFrame, family_values: dict, *extra: str) -> DataFrame:
+    """One row per cell: the given (family, qualifier) values that are not null, then all links.
+
+    Each row is expanded once, so the rows are read once whatever the number of families.
+    """
 
+    def cell(family, qualifier, value):
+        return F.struct(F.lit(family).alias("family"), qualifier.alias("qualifier"), value.alias("value"))
 
-def _scalar_cells(df: DataFrame, family: str, encoded: dict, *extra) -> DataFrame:
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(q).alias("qualifier"), value.alias("value"))
-                for q, value in encoded.items()
-            ]
+    def link_cells(column, family):
+        return F.transform(
+            F.map_entries(links.links_or_empty(column)),
+            lambda e: cell(family, e["key"], codecs.encode_text(F.coalesce(e["value"], F.lit("")))),
         )
-    ).alias("c")
-    return (
-        df.select("row_key", stacked, *extra)
-        .select("row_key", F.lit(family).alias("family"), "c.qualifier", "c.value", *extra)
-        .filter(F.col("value").isNotNull())
-    )
+
+    values = F.array(*[cell(f, F.lit(q), value) for (f, q), value in family_values.items()])
+    present = F.filter(values, lambda c: c["value"].isNotNull())
+    cells = F.concat(present, link_cells("outlinks", "ol"), link_cells("inlinks", "il"))
+    return rows.select("row_key", F.explode(cells).alias("c"), *extra).select("row_key", "c.*", *extra)
 
 
 def encode_crawl_cells(crawl: DataFrame) -> DataFrame:
     """Cells of crawl versions, timed by fetch time; nulls and empty maps give none."""
-    rows = crawl.dropDuplicates(["row_key", "fetch_time"]).withColumnRenamed(
-        "fetch_time", "ts"
-    )
-    fetch = _scalar_cells(
-        rows,
-        "f",
-        {"bas": codecs.encode_text("base_url"), "st": codecs.encode_int32("status")},
-        "ts",
-    )
-    parsed = _scalar_cells(
-        rows,
-        "p",
-        {"t": codecs.encode_text("title"), "c": codecs.encode_text("content")},
-        "ts",
-    )
-    return (
-        fetch.unionByName(parsed)
-        .unionByName(_link_cells(rows, "outlinks", "ol", "ts"))
-        .unionByName(_link_cells(rows, "inlinks", "il", "ts"))
-    )
+    rows = crawl.dropDuplicates(["row_key", "fetch_time"]).withColumnRenamed("fetch_time", "ts")
+    values = {
+        ("f", "bas"): codecs.encode_text("base_url"),
+        ("f", "st"): codecs.encode_int32("status"),
+        ("p", "t"): codecs.encode_text("title"),
+        ("p", "c"): codecs.encode_text("content"),
+    }
+    return _encoded_cells(rows, values, "ts")
 
 
 def encode_page_cells(pages: DataFrame) -> DataFrame:
     """Cells of page rows in the page layout; a stub yields only its rank cell."""
-    rows = pages.withColumnRenamed("url", "row_key")
-    scalars = _scalar_cells(
-        rows,
-        "page",
-        {
-            "t": codecs.encode_text("title"),
-            "c": codecs.encode_text("content"),
-            "oln": codecs.encode_int32("out_degree"),
-            "iln": codecs.encode_int32("in_degree"),
-            "rank": codecs.encode_double("rank"),
-            "key": codecs.encode_text("keyword"),
-        },
-    )
-    return (
-        scalars.unionByName(_link_cells(rows, "outlinks", "ol"))
-        .unionByName(_link_cells(rows, "inlinks", "il"))
-    )
+    values = {
+        ("page", "t"): codecs.encode_text("title"),
+        ("page", "c"): codecs.encode_text("content"),
+        ("page", "oln"): codecs.encode_int32("out_degree"),
+        ("page", "iln"): codecs.encode_int32("in_degree"),
+        ("page", "rank"): codecs.encode_double("rank"),
+        ("page", "key"): codecs.encode_text("keyword"),
+    }
+    return _encoded_cells(pages.withColumnRenamed("url", "row_key"), values)
 
 
 def encode_index_cells(postings: DataFrame) -> DataFrame:
