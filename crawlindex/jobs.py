@@ -391,6 +391,27 @@ def keyword_search_topk(spark: SparkSession, folder: str) -> DataFrame:
     return search.keyword_search_topk(requests, crawl_to_index_coded(spark, folder))
 
 
+def keyword_search_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page of the coded index whose keyword begins with what was looked up."""
+    requests = scans.scan_requests(spark, TableSet(folder).requests)
+    return search.prefix_matches(requests, crawl_to_index_coded(spark, folder))
+
+
+def unanswered_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookups the coded index has no page for, to see what users miss."""
+    requests = scans.scan_requests(spark, TableSet(folder).requests)
+    return search.unanswered(requests, crawl_to_index_coded(spark, folder))
+
+
+def word_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The crawl's pages by every word they hold, with coded ranks, stored in word order."""
+    folders = _folders(spark, out, "word-index")
+    pages = indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
+    path = f"{folders.root}/words"
+    snapshots.write_snapshot(index.word_index(pages), path)
+    return snapshots.read_snapshot(spark, path)
+
+
 def all_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl rows of both regions: newest exported versions and decoded cells."""
     t = TableSet(folder)
@@ -438,6 +459,13 @@ def fetch_list(spark: SparkSession, folder: str) -> DataFrame:
     return graph.fetch_list(crawl, clean_ops.clean_pages(crawl), pagerank_coded(spark, folder))
 
 
+def rebuild_inlinks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The crawl's page table with the inlinks that its pages really carry, stored."""
+    folders = _folders(spark, out, "rebuild-inlinks")
+    pages = indexing.write_pages(_clean(spark, folder), folders.clean)
+    return indexing.write_pages(graph.rebuild_inlinks(pages), folders.pages)
+
+
 def clean_pages_from_cells(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:

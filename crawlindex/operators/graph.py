@@ -106,6 +106,30 @@ def inlink_audit(pages: DataFrame) -> DataFrame:
     ).filter(F.col("claimed") != F.col("linked"))
 
 
+def rebuild_inlinks(pages: DataFrame) -> DataFrame:
+    """The page table with inlinks and in_degree made from the pages' outlinks.
+
+    Links to URLs that are no pages are dropped before links are gathered by target.
+    """
+    targets = pages.select(F.col("url").alias("target"))
+    found = (
+        pages.select(F.col("url").alias("source"), F.explode("outlinks").alias("target", "anchor"))
+        .join(targets, "target", "left_semi")
+        .groupBy("target")
+        .agg(F.map_from_entries(F.collect_list(F.struct("source", "anchor"))).alias("found"))
+    )
+    joined = pages.join(found, pages.url == found.target, "left")
+    return joined.select(
+        "url",
+        "title",
+        "content",
+        "out_degree",
+        links.link_count("found").alias("in_degree"),
+        "outlinks",
+        links.links_or_empty("found").alias("inlinks"),
+    )
+
+
 def fetch_list(crawl: DataFrame, pages: DataFrame, ranks: DataFrame) -> DataFrame:
     """url, rank, last_tried of every linked or tried URL that is not the URL of a page.
 

@@ -28,3 +28,13 @@ SELECT coalesce(c.url, l.url) AS url, coalesce(c.src, l.src) AS src,
        c.url IS NOT NULL AS claimed, l.url IS NOT NULL AS linked
 FROM claimed c FULL OUTER JOIN linked l ON c.url = l.url AND c.src = l.src
 WHERE (c.url IS NULL) <> (l.url IS NULL)"""
+
+REBUILD_INLINKS_SQL = f"""WITH {CLEAN_CTE},
+link AS (
+  SELECT url AS source, unnest(map_entries(outlinks)) AS entry FROM clean),
+found AS (
+  SELECT entry.key AS url, map(list(source), list(entry.value)) AS inlinks, count(*) AS n
+  FROM link GROUP BY entry.key)
+SELECT c.url, c.title, c.content, c.out_degree, CAST(coalesce(f.n, 0) AS INTEGER) AS in_degree,
+       c.outlinks, coalesce(f.inlinks, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS inlinks
+FROM clean c LEFT JOIN found f ON f.url = c.url"""

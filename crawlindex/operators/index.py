@@ -52,10 +52,7 @@ def sort_index(postings: DataFrame) -> DataFrame:
     Range partitioning samples the keys, so a keyword holding many postings is
     split across partitions at URL boundaries instead of filling one task.
     """
-    width = postings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return postings.repartitionByRange(int(width), "keyword", "url").sortWithinPartitions(
-        "keyword", "url"
-    )
+    return postings.repartitionByRange("keyword", "url").sortWithinPartitions("keyword", "url")
 
 
 def number_sorted(sorted_postings: DataFrame) -> DataFrame:
@@ -99,6 +96,19 @@ def format_postings(postings: DataFrame, style: str = "coded") -> DataFrame:
     )
 
 
+def word_index(pages: DataFrame) -> DataFrame:
+    """(word, url, occurrences, rank) for each different word of a page's title and text.
+
+    A word is a longest run of letters, marks and numbers, lower-cased afterwards.
+    Rows without a title are not pages.  The result is ordered by word, then URL.
+    """
+    words = F.concat(*[F.regexp_extract_all(text.or_empty(c), F.lit(r"([\p{L}\p{M}\p{N}]+)")) for c in ("title", "content")])
+    found = pages.filter(F.col("title").isNotNull()).select("url", "rank", F.explode(words).alias("word"))
+    counted = found.groupBy(F.lower("word").alias("word"), "url", "rank").agg(F.count(F.lit(1)).alias("occurrences"))
+    ordered = counted.repartitionByRange("word", "url").sortWithinPartitions("word", "url")
+    return ordered.select("word", "url", "occurrences", "rank")
+
+
 def enrich_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Page text with the stored rank and keyword of the same URL (both may be null)."""
     return pages.select("url", text.or_empty("content").alias("content")).join(

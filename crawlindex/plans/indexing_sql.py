@@ -43,6 +43,28 @@ hits AS (
   WHERE length(a.keyword) > 0)
 SELECT request_id, CAST(pos AS INTEGER) AS pos, url, rank FROM hits WHERE pos <= 10"""
 
+_STRIPPED = "regexp_replace(keyword, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+KEYWORD_SEARCH_PREFIX_SQL = f"""{CODED_POSTINGS},
+prefixes AS (SELECT DISTINCT {_STRIPPED} AS prefix FROM lookup_request)
+SELECT prefix, keyword, url, rank FROM prefixes JOIN postings ON starts_with(keyword, prefix)
+WHERE length(prefix) > 0"""
+
+UNANSWERED_LOOKUPS_SQL = f"""{CODED_POSTINGS},
+asked AS (
+  SELECT DISTINCT ON (request_id) {_STRIPPED} AS keyword, asked_at FROM lookup_request)
+SELECT keyword, count(*) AS requests, min(asked_at) AS first_asked, max(asked_at) AS last_asked
+FROM asked WHERE length(keyword) > 0 AND keyword NOT IN (SELECT keyword FROM postings)
+GROUP BY keyword"""
+
+WORD_INDEX_SQL = f"""WITH {coded_crawl_ranks()},
+words AS (
+  SELECT url, unnest(regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{N}}]+')
+                     || regexp_extract_all(content, '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS word
+  FROM clean)
+SELECT lower(w.word) AS word, w.url, count(*) AS occurrences, any_value(r.rank) AS rank
+FROM words w LEFT JOIN r9 r ON r.url = w.url GROUP BY lower(w.word), w.url"""
+
 ENRICH_PAGES_SQL = f"""WITH {CLEAN_CTE}
 SELECT c.url, c.content, p.rank, p.keyword FROM clean c LEFT JOIN page_state p ON p.url = c.url"""
 

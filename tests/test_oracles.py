@@ -35,6 +35,7 @@ ROW_JOBS = [
     (jobs.stub_targets, graph_sql.STUB_TARGETS_SQL),
     (jobs.link_graph_summary, graph_sql.LINK_GRAPH_SUMMARY_SQL),
     (jobs.inlink_audit, graph_sql.INLINK_AUDIT_SQL),
+    (jobs.rebuild_inlinks, graph_sql.REBUILD_INLINKS_SQL),
     (jobs.keyword_candidates, keywords_sql.KEYWORD_CANDIDATES_SQL),
     (jobs.first_inlink, keywords_sql.FIRST_INLINK_SQL),
     (jobs.concat_keyword, keywords_sql.CONCAT_KEYWORD_SQL),
@@ -74,6 +75,9 @@ RANKED_JOBS = [
     (jobs.crawl_to_index_documented, indexing_sql.CRAWL_TO_INDEX_DOCUMENTED_SQL),
     (jobs.index_keyword_stats, indexing_sql.INDEX_KEYWORD_STATS_SQL),
     (jobs.keyword_search_topk, indexing_sql.KEYWORD_SEARCH_TOPK_SQL),
+    (jobs.keyword_search_prefix, indexing_sql.KEYWORD_SEARCH_PREFIX_SQL),
+    (jobs.unanswered_lookups, indexing_sql.UNANSWERED_LOOKUPS_SQL),
+    (jobs.word_index, indexing_sql.WORD_INDEX_SQL),
     (jobs.refresh_index, indexing_sql.REFRESH_INDEX_SQL),
     (jobs.refresh_all, indexing_sql.REFRESH_ALL_SQL),
     (jobs.stale_postings, indexing_sql.STALE_POSTINGS_SQL),
