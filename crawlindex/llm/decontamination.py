@@ -2,6 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash with those of the benchmark.
+A capitalised word that begins a sentence may be a name or not, so windows with
+such words are read both ways.
 Windows that line up with one item must cover enough of it, and their slots must
 be consistent: each value of the item stands for one value of the document
 throughout, as in a question that was given new numbers.
@@ -29,21 +31,27 @@ UNITS = (
     "ms|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|years?|°?c|°?f|kmh|mph|usd|eur|dollars?|euros?|cents?|%"
 )
 _NUMBER, _NAME, _UNIT = "\ue000", "\ue001", "\ue002"
+#: Stands before a word that may be a name.
+_MAYBE = "\ue003"
 _SLOT = re.compile(
     rf"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>(?i:{UNITS}))(?!\w))?"
     # A name: capitalised, and not at the start of a sentence or line.
     r"|(?<=[^\s.!?:\"'*#>-][ ])(?P<name>[A-ZÀ-ÖØ-Þ][^\W\d_]*)"
+    # Any other capitalised word.
+    r"|(?<![^\W\d_])(?P<first>[A-ZÀ-ÖØ-Þ][^\W\d_]*)"
 )
-_WORD = re.compile("[^\\W\\d_]+|[\ue000-\ue002]")
+_WORD = re.compile("\ue003?[^\\W\\d_]+|[\ue000-\ue002]")
 _FILTER_BITS = 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def template(text: str) -> tuple[list[str], list[str]]:
-    """The text's words with placeholders, and the values of these in order."""
+def _marked_template(text: str) -> tuple[list[str], list[str]]:
+    """As ``template``, with a mark before each word that may be a name."""
     values: list[str] = []
 
     def replace(match: re.Match) -> str:
+        if match["first"]:
+            return _MAYBE + match["first"]
         if match["name"]:
             values.append(match["name"].lower())
             return f" {_NAME} "
@@ -53,72 +61,126 @@ def template(text: str) -> tuple[list[str], list[str]]:
         values.append(match["unit"].lower())
         return f" {_NUMBER} {_UNIT} "
 
-    for mark in (_NUMBER, _NAME, _UNIT):
+    for mark in (_NUMBER, _NAME, _UNIT, _MAYBE):
         text = text.replace(mark, " ")
     return _WORD.findall(_SLOT.sub(replace, text).lower()), values
 
 
-def _window_hashes(words: list[str], cache: dict[str, int]) -> np.ndarray:
-    """A hash for each window of words; 0 where too few of them are plain."""
+def template(text: str) -> tuple[list[str], list[str]]:
+    """The text's words with placeholders, and the values of these in order."""
+    words, values = _marked_template(text)
+    return [w.removeprefix(_MAYBE) for w in words], values
+
+
+def _code(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode()) | 1
+
+
+_SLOT_CODES = np.array([_code(x) for x in (_NUMBER, _NAME, _UNIT)], np.uint64)
+
+
+def _window_hashes(words: list[str], cache: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes for each window of marked words; 0 where too few of them are plain.
+
+    The second takes the marked words for names, and is 0 in windows without any.
+    """
     if len(words) < WINDOW:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     if len(cache) > 500_000:
         cache.clear()
     for word in set(words):
         if word not in cache:
-            cache[word] = xxhash.xxh64_intdigest(word.encode()) | 1
+            cache[word] = _code(word.removeprefix(_MAYBE))
     codes = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
+    maybe = np.fromiter((w[0] == _MAYBE for w in words), bool, len(words))
     size = len(words) - WINDOW + 1
-    hashes = np.zeros(size, np.uint64)
-    for i in range(WINDOW):
-        hashes = hashes * _STEP + codes[i : i + size]
-    slots = np.isin(codes, [xxhash.xxh64_intdigest(x.encode()) | 1 for x in (_NUMBER, _NAME, _UNIT)])
-    plain = np.convolve(~slots, np.ones(WINDOW, int), "valid")
-    return np.where(plain >= _MIN_PLAIN, hashes, 0)
+
+    def hashed(codes: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(size, np.uint64)
+        for i in range(WINDOW):
+            hashes = hashes * _STEP + codes[i : i + size]
+        plain = np.convolve(~np.isin(codes, _SLOT_CODES), np.ones(WINDOW, int), "valid")
+        return np.where(plain >= _MIN_PLAIN, hashes, 0)
+
+    named = hashed(np.where(maybe, _SLOT_CODES[1], codes))
+    return hashed(codes), np.where(np.convolve(maybe, np.ones(WINDOW, int), "valid") > 0, named, 0)
 
 
 def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """``(doc_id, at, hash, total, slots)`` of the template windows of each text.
+    """``(doc_id, at, named, hash, total, slots)`` of the template windows of each text.
 
-    ``slots`` maps positions in the window to values.  ``known`` is a bitmap of
-    hash ends; windows outside it match nothing and are left out.
+    ``named`` windows take words that may be names for names.  ``slots`` are the
+    values in the window.  ``known`` is a bitmap of hash ends; windows outside it
+    match nothing and are left out.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict[str, int] = {}
         for batch in batches:
-            ids, places, hashes, totals, slots = [], [], [], [], []
+            ids, places, readings, hashes, totals, slots = [], [], [], [], [], []
             for doc, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, values = template(data.as_py().decode("utf-8", "replace"))
-                found = _window_hashes(words, cache)
-                keep = found != 0
-                if known is not None:
-                    end = found & np.uint64(2**_FILTER_BITS - 1)
-                    keep &= (known[end >> np.uint64(3)] >> (end & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at = np.flatnonzero(keep)
-                if not len(at):
-                    continue
-                value = iter(values)
-                filled = [next(value, None) if w in (_NUMBER, _NAME, _UNIT) else None for w in words]
-                for i in at.tolist():
-                    slots.append([x for x in filled[i : i + WINDOW] if x is not None])
-                ids += [doc] * len(at)
-                totals += [int((found != 0).sum())] * len(at)
-                places.append(at)
-                hashes.append(found[at].view(np.int64))
+                words, values = _marked_template(data.as_py().decode("utf-8", "replace"))
+                both = _window_hashes(words, cache)
+                filled = None
+                for named, found in enumerate(both):
+                    keep = found != 0
+                    if known is not None:
+                        end = found & np.uint64(2**_FILTER_BITS - 1)
+                        keep &= (known[end >> np.uint64(3)] >> (end & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    at = np.flatnonzero(keep)
+                    if not len(at):
+                        continue
+                    if filled is None:
+                        value = iter(values)
+                        filled = [next(value, None) if w in (_NUMBER, _NAME, _UNIT) else None for w in words]
+                    if named:
+                        filled = [w[1:] if w[0] == _MAYBE else x for w, x in zip(words, filled)]
+                    for i in at.tolist():
+                        slots.append([x for x in filled[i : i + WINDOW] if x is not None])
+                    ids += [doc] * len(at)
+                    totals += [int((both[0] != 0).sum())] * len(at)
+                    readings += [bool(named)] * len(at)
+                    places.append(at)
+                    hashes.append(found[at].view(np.int64))
             if ids:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()),
                         pa.array(np.concatenate(places)),
+                        pa.array(readings, pa.bool_()),
                         pa.array(np.concatenate(hashes)),
                         pa.array(totals, pa.int64()),
                         pa.array(slots, pa.list_(pa.string())),
                     ],
-                    ["doc_id", "at", "hash", "total", "slots"],
+                    ["doc_id", "at", "named", "hash", "total", "slots"],
                 )
 
-    return text_bytes(texts).mapInArrow(scan, "doc_id long, at long, hash long, total long, slots array<string>")
+    return text_bytes(texts).mapInArrow(
+        scan, "doc_id long, at long, named boolean, hash long, total long, slots array<string>"
+    )
+
+
+def _best_match(hits: list[dict], windows: int, min_cover: float) -> tuple[float, int, bool] | None:
+    """``(cover, at_word, exact)`` of the best alignment of one item with one document, if any is good enough.
+
+    Each hit is a window of the item found in the document.  A window that matches
+    as it stands is not read with more names.  If the names so read break the
+    slots' consistency, the other windows may still cover enough.
+    """
+    lines: dict[int, dict[int, list[dict]]] = {}
+    for hit in hits:
+        lines.setdefault(hit["at"] - hit["item_at"], {}).setdefault(hit["item_at"], []).append(hit)
+    found = []
+    for start, line in lines.items():
+        plain = {at: some for at, all_ in line.items() if (some := [h for h in all_ if not h["named"]])}
+        for chosen in (plain, line | plain):
+            cover = len(chosen) / windows
+            if cover < min_cover:
+                continue
+            slots = {x for some in chosen.values() for h in some for x in zip(h["item_slots"], h["slots"])}
+            if len(slots) == len({item for item, _ in slots}):
+                found.append((cover, start, all(item == doc for item, doc in slots)))
+    return max(found, default=None)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.5) -> DataFrame:
@@ -133,6 +195,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.
     items = _windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), None).select(
         F.col("doc_id").alias("item_id"),
         F.col("at").alias("item_at"),
+        F.col("named").alias("item_named"),
         "hash",
         F.col("total").alias("item_windows"),
         F.col("slots").alias("item_slots"),
@@ -142,23 +205,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.
     known = np.zeros(2**_FILTER_BITS // 8, np.uint8)
     for row in ends.toLocalIterator():
         known[row.end >> 3] |= 1 << (row.end & 7)
-    pairs = _windows(docs, known).join(items, "hash")
-    slots = F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("item"), b.alias("doc")))
-    lined_up = (
-        pairs.groupBy("doc_id", "item_id", "item_windows", (F.col("at") - F.col("item_at")).alias("at_word"))
-        .agg(
-            F.count_distinct("item_at").alias("hits"),
-            F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
-        )
-        .withColumn("cover", F.col("hits") / F.col("item_windows"))
+    hit = F.struct("item_at", "at", (F.col("item_named") | F.col("named")).alias("named"), "item_slots", "slots")
+    pairs = (
+        _windows(docs, known)
+        .join(items, "hash")
+        .groupBy("doc_id", "item_id", "item_windows")
+        .agg(F.collect_set(hit).alias("hits"))
+        .where(F.size(F.array_distinct("hits.item_at")) / F.col("item_windows") >= min_cover)
     )
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
-    return (
-        lined_up.where((F.col("cover") >= min_cover) & consistent)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("cover", "at_word", F.forall("slots", lambda s: s["item"] == s["doc"]).alias("exact"))).alias("best"))
-        .select("doc_id", "item_id", "best.*")
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, item, windows, hits in zip(*(column.to_pylist() for column in batch.columns)):
+                if best := _best_match(hits, windows, min_cover):
+                    rows.append(dict(zip(schema.names, (doc, item, *best))))
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("item_id", pa.int64()), ("cover", pa.float64()), ("at_word", pa.int64()), ("exact", pa.bool_())]
     )
+    found = pairs.mapInArrow(match, "doc_id long, item_id long, cover double, at_word long, exact boolean")
+    # Different texts under one item id may have different numbers of windows.
+    best = F.max(F.struct("cover", "at_word", "exact")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.5) -> DataFrame:

@@ -28,6 +28,17 @@ def test_finds_copies_and_new_parameters_but_not_mixed_slots(spark):
     assert {doc for doc, _ in found} == {0, 1}
 
 
+def test_finds_new_names_that_begin_sentences(spark):
+    item = (
+        "Anna has 5 apples and buys 7 more. Anna gives 3 apples to Tom. How many apples does Anna have left?"
+    )
+    renamed = item.replace("Anna", "Bella")
+    texts = [renamed, f"{prose(1, 40)}.\n{renamed.replace('Tom', 'Will')}"]
+    found = leaks(spark, texts, [item])
+    assert found[0, 0].cover == 1 and not found[0, 0].exact
+    assert found[1, 0].cover == 1 and found[1, 0].at_word == 40
+
+
 def test_plain_passages_match_a_text_search(spark):
     items = [prose(100 + i, 20) for i in range(12)] + ["too short", None, prose(100, 20)]
     texts = [prose(i, 30) + " " + (items[i % 12] if i % 3 == 0 else prose(500 + i, 20)) for i in range(40)]
