@@ -4,14 +4,15 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash with those of the benchmark.
 A capitalised word that begins a sentence may be a name or not, so windows with
 such words are read both ways.
-Windows that line up with one item must cover enough of it, and their slots must
-be consistent: each value of the item stands for one value of the document
+Windows that line up with one item, give or take some inserted or missing words,
+must cover enough of it, and their slots must be consistent: each value of the item stands for one value of the document
 throughout, as in a question that was given new numbers.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from crawlindex.llm.tables import text_bytes
 WINDOW = 8
 #: A window needs this many words that are no placeholders.
 _MIN_PLAIN = 4
+#: Words that may be inserted or missing between two windows of one match.
+_MAX_SHIFT = 8
 #: Units that may follow a number.
 UNITS = (
     "mm|cm|m|km|in|ft|mi|miles?|inches|feet|met(?:er|re)s?|mg|g|kg|lbs?|oz|grams?|pounds?|ml|l|lit(?:er|re)s?|"
@@ -34,11 +37,13 @@ _NUMBER, _NAME, _UNIT = "\ue000", "\ue001", "\ue002"
 #: Stands before a word that may be a name.
 _MAYBE = "\ue003"
 _SLOT = re.compile(
+    # All alternatives begin with one of these; the look ahead skips other characters fast.
+    r"(?=[\dA-ZÀ-ÖØ-Þ])(?:"
     rf"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>(?i:{UNITS}))(?!\w))?"
     # A name: capitalised, and not at the start of a sentence or line.
     r"|(?<=[^\s.!?:\"'*#>-][ ])(?P<name>[A-ZÀ-ÖØ-Þ][^\W\d_]*)"
     # Any other capitalised word.
-    r"|(?<![^\W\d_])(?P<first>[A-ZÀ-ÖØ-Þ][^\W\d_]*)"
+    r"|(?<![^\W\d_])(?P<first>[A-ZÀ-ÖØ-Þ][^\W\d_]*))"
 )
 _WORD = re.compile("\ue003?[^\\W\\d_]+|[\ue000-\ue002]")
 _FILTER_BITS = 22
@@ -72,11 +77,13 @@ def template(text: str) -> tuple[list[str], list[str]]:
     return [w.removeprefix(_MAYBE) for w in words], values
 
 
-def _code(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode()) | 1
+#: Bits of a word's code that tell whether it is a placeholder and whether it may be a name.
+_IS_SLOT, _IS_MAYBE = 1 << 63, 1 << 62
 
 
-_SLOT_CODES = np.array([_code(x) for x in (_NUMBER, _NAME, _UNIT)], np.uint64)
+def _code(word: str) -> int:
+    code = xxhash.xxh64_intdigest(word.removeprefix(_MAYBE).encode()) >> 2 | 1
+    return code | _IS_SLOT * (word in (_NUMBER, _NAME, _UNIT)) | _IS_MAYBE * (word[0] == _MAYBE)
 
 
 def _window_hashes(words: list[str], cache: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,22 +95,29 @@ def _window_hashes(words: list[str], cache: dict[str, int]) -> tuple[np.ndarray,
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     if len(cache) > 500_000:
         cache.clear()
-    for word in set(words):
-        if word not in cache:
-            cache[word] = _code(word.removeprefix(_MAYBE))
+    for word in set(words).difference(cache):
+        # Marks and placeholders sort behind nearly all words, which need no more than a hash.
+        cache[word] = _code(word) if word >= _NUMBER else xxhash.xxh64_intdigest(word.encode()) >> 2 | 1
     codes = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
-    maybe = np.fromiter((w[0] == _MAYBE for w in words), bool, len(words))
+    maybe = codes & np.uint64(_IS_MAYBE) != 0
+    codes &= np.uint64(~_IS_MAYBE & 2**64 - 1)
     size = len(words) - WINDOW + 1
 
+    def in_window(flags: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(flags)])
+        return sums[WINDOW:] - sums[:-WINDOW]
+
     def hashed(codes: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(size, np.uint64)
-        for i in range(WINDOW):
-            hashes = hashes * _STEP + codes[i : i + size]
-        plain = np.convolve(~np.isin(codes, _SLOT_CODES), np.ones(WINDOW, int), "valid")
-        return np.where(plain >= _MIN_PLAIN, hashes, 0)
+        hashes = codes[:size].copy()
+        for i in range(1, WINDOW):
+            hashes *= _STEP
+            hashes += codes[i : i + size]
+        hashes[in_window(codes >= np.uint64(_IS_SLOT)) > WINDOW - _MIN_PLAIN] = 0
+        return hashes
 
-    named = hashed(np.where(maybe, _SLOT_CODES[1], codes))
-    return hashed(codes), np.where(np.convolve(maybe, np.ones(WINDOW, int), "valid") > 0, named, 0)
+    named = hashed(np.where(maybe, np.uint64(_code(_NAME)), codes))
+    named[in_window(maybe) == 0] = 0
+    return hashed(codes), named
 
 
 def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
@@ -167,19 +181,31 @@ def _best_match(hits: list[dict], windows: int, min_cover: float) -> tuple[float
     as it stands is not read with more names.  If the names so read break the
     slots' consistency, the other windows may still cover enough.
     """
-    lines: dict[int, dict[int, list[dict]]] = {}
+    placed: dict[int, dict[int, list[dict]]] = {}
     for hit in hits:
-        lines.setdefault(hit["at"] - hit["item_at"], {}).setdefault(hit["item_at"], []).append(hit)
+        placed.setdefault(hit["item_at"], {}).setdefault(hit["at"] - hit["item_at"], []).append(hit)
+    placed = {at: dict(sorted(placed[at].items())) for at in sorted(placed)}
+    plain = {
+        at: some
+        for at, lines in placed.items()
+        if (some := {line: kept for line, hits in lines.items() if (kept := [h for h in hits if not h["named"]])})
+    }
+    both = {at: lines | plain.get(at, {}) for at, lines in placed.items()}
     found = []
-    for start, line in lines.items():
-        plain = {at: some for at, all_ in line.items() if (some := [h for h in all_ if not h["named"]])}
-        for chosen in (plain, line | plain):
-            cover = len(chosen) / windows
-            if cover < min_cover:
-                continue
-            slots = {x for some in chosen.values() for h in some for x in zip(h["item_slots"], h["slots"])}
-            if len(slots) == len({item for item, _ in slots}):
-                found.append((cover, start, all(item == doc for item, doc in slots)))
+    for readings in (plain, both):
+        ordered = [(lines, list(lines)) for lines in readings.values()]
+        for start in {line for lines in readings.values() for line in lines}:
+            for shift in (0, _MAX_SHIFT):
+                line, first, covered, slots = start, None, 0, set()
+                for lines, order in ordered:
+                    near = order[bisect_left(order, line - shift) : bisect_right(order, line + shift)]
+                    if near:
+                        line = min(near, key=lambda x: abs(x - line))
+                        first = line if first is None else first
+                        covered += 1
+                        slots.update(x for h in lines[line] for x in zip(h["item_slots"], h["slots"]))
+                if covered / windows >= min_cover and len(slots) == len({item for item, _ in slots}):
+                    found.append((covered / windows, first, all(item == doc for item, doc in slots)))
     return max(found, default=None)
 
 
@@ -187,8 +213,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.
     """``(doc_id, item_id, cover, at_word, exact)``: benchmark items found in documents.
 
     ``benchmark(item_id, text)`` may repeat rows.  An item counts if windows on
-    one alignment cover at least ``min_cover`` of its windows and their slots are
-    consistent; ``exact`` tells whether all slot values are those of the item.
+    one alignment, or on alignments a few words apart, cover at least ``min_cover``
+    of its windows and their slots are consistent; ``exact`` tells whether all slot values are those of the item.
     Items and documents under eight template words, null texts included, match
     nothing.  Repeated document rows count as one; null ids match as one document.
     """

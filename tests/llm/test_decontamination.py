@@ -39,6 +39,23 @@ def test_finds_new_names_that_begin_sentences(spark):
     assert found[1, 0].cover == 1 and found[1, 0].at_word == 40
 
 
+def test_inserted_and_missing_words_do_not_split_a_match(spark):
+    words = prose(7, 38).split()
+    inserted, missing = [*words[:19], "indeed", *words[19:]], words[:19] + words[20:]
+    far = [*words[:19], *prose(8, 30).split(), *words[19:]]
+    found = leaks(spark, [" ".join(x) for x in (inserted, missing, far)], [" ".join(words)])
+    assert {doc: (round(r.cover * 31), r.at_word) for (doc, _), r in found.items()} == {0: (24, 0), 1: (23, 0)}
+
+
+def test_slots_are_checked_over_the_whole_match(spark):
+    item = f"{prose(1, 15)} 12 {prose(2, 8)} 12 {prose(3, 15)}"
+    words = item.split()
+    same, mixed = ([*words[:19], "indeed", *words[19:]] for _ in range(2))
+    same[15] = same[25] = "30"
+    mixed[15], mixed[25] = "30", "40"
+    assert {doc for doc, _ in leaks(spark, [" ".join(same), " ".join(mixed)], [item])} == {0}
+
+
 def test_plain_passages_match_a_text_search(spark):
     items = [prose(100 + i, 20) for i in range(12)] + ["too short", None, prose(100, 20)]
     texts = [prose(i, 30) + " " + (items[i % 12] if i % 3 == 0 else prose(500 + i, 20)) for i in range(40)]
