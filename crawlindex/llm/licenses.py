@@ -19,46 +19,79 @@ PHRASES = {
     "gpl": "general public license",
 }
 
-#: Opening sentences of common licences: label to text.
+#: Short notices, also word for word: label to text.  Where several begin, the longest counts.
+NOTICES = {
+    "cc-by": "cc by",
+    "cc-by-nc": "cc by nc",
+    "cc-by-nc-nd": "cc by nc nd",
+    "cc-by-nc-sa": "cc by nc sa",
+    "cc-by-nd": "cc by nd",
+    "cc-by-sa": "cc by sa",
+}
+
+#: Opening sentences and later passages of common licences: label to text.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
+    "apache-2.0-grant": "each contributor hereby grants to you a perpetual worldwide non exclusive no charge"
+    " royalty free irrevocable copyright license to reproduce prepare derivative works of",
+    "apache-2.0-warranty": "unless required by applicable law or agreed to in writing software distributed under the"
+    " license is distributed on an as is basis without warranties or conditions of any kind",
     "bsd": "redistribution and use in source and binary forms with or without modification"
     " are permitted provided that the following conditions are met",
+    "bsd-conditions": "redistributions of source code must retain the above copyright notice this list of conditions"
+    " and the following disclaimer",
+    "bsd-warranty": "this software is provided by the copyright holders and contributors as is and any express or"
+    " implied warranties",
     "cc-by": "this work is licensed under a creative commons attribution",
+    "cc-terms": "by exercising the licensed rights defined below you accept and agree to be bound by the terms and"
+    " conditions of this creative commons",
+    "gpl-2.0-scope": "activities other than copying distribution and modification are not covered by this license"
+    " they are outside its scope",
+    "gpl-3.0-permissions": "you may make run and propagate covered works that you do not convey without conditions"
+    " so long as your license otherwise remains in force",
     "gpl-notice": "you can redistribute it and or modify it under the terms of the gnu general public license",
     "isc": "permission to use copy modify and or distribute this software for any purpose"
     " with or without fee is hereby granted",
+    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty",
+    "isc-warranty": "the software is provided as is and the author disclaims all warranties with regard to this software",
+    "mit-conditions": "the above copyright notice and this permission notice shall be included in all copies or"
+    " substantial portions of the software",
+    "mit-warranty": "the software is provided as is without warranty of any kind express or implied including but not"
+    " limited to the warranties of merchantability",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy",
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-2.0-copy": "if a copy of the mpl was not distributed with this file you can obtain one at",
 }
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _template_grams(spark: SparkSession, templates: dict[str, str], exact: bool) -> DataFrame:
+def _template_grams(spark: SparkSession, templates: dict[str, str], exact: bool, notice: bool = False) -> DataFrame:
     rows = []
     for label, text in templates.items():
         words = text.split()
         grams = len(words) - 1
-        rows += [(label, exact, i, grams, *words[i : i + 2]) for i in range(grams)]
+        rows += [(label, exact, notice, i, grams, *words[i : i + 2]) for i in range(grams)]
     table = spark.createDataFrame(
-        rows, "label string, exact boolean, place int, grams int, first string, second string"
+        rows, "label string, exact boolean, notice boolean, place int, grams int, first string, second string"
     )
-    return table.select("label", "exact", "place", "grams", F.xxhash64("first", "second").alias("gram"))
+    return table.select("label", "exact", "notice", "place", "grams", F.xxhash64("first", "second").alias("gram"))
 
 
 def find_licenses(docs: DataFrame, *, min_share: float = 0.6, max_shift: int = 3) -> DataFrame:
     """Licence labels of every document, with the spans that support them.
 
     Returns ``doc_id, n_words, n_phrases, first_word, last_word, phrase_labels,
-    labels, score, spans``.  Phrases must stand word for word.  Template labels
+    labels, score, spans``.  Phrases and notices must stand word for word;
+    only phrases are counted and placed.  Template labels
     need ``min_share`` of the template's bigrams on diagonals that are at most
-    ``max_shift`` apart; ``score`` is the best such share, 1 for a phrase and 0
+    ``max_shift`` apart; ``score`` is the best such share, 1 for a phrase or notice and 0
     without a match.  A null text is empty and has no words.  Rows repeated with
     one ``doc_id`` return a row each; other columns are not read.
     """
     spark = docs.sparkSession
     grams = _template_grams(spark, PHRASES, True).union(_template_grams(spark, TEMPLATES, False))
+    grams = grams.union(_template_grams(spark, NOTICES, True, notice=True))
     words = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
@@ -74,26 +107,29 @@ def find_licenses(docs: DataFrame, *, min_share: float = 0.6, max_shift: int = 3
     hits = (
         placed.join(F.broadcast(grams), (placed["gram"] == grams["gram"]) & (F.col("at") > 0), "left")
         .where("at = 0 or label is not null")
-        .select("doc_id", "row", "at", placed["gram"], "label", "exact", "place", "grams", (F.col("at") - 1 - F.col("place")).alias("diagonal"))
+        .select("doc_id", "row", "at", placed["gram"], "label", "exact", "notice", "place", "grams", (F.col("at") - 1 - F.col("place")).alias("diagonal"))
     )
-    votes = hits.groupBy("doc_id", "row", "label", "exact", "grams", "diagonal").agg(
+    votes = hits.groupBy("doc_id", "row", "label", "exact", "notice", "grams", "diagonal").agg(
         F.max(F.when(F.col("at") == 0, F.col("gram"))).alias("n_words"),
         F.count("place").alias("hits"),
         F.collect_set("place").alias("places"),
     )
-    along = Window.partitionBy("row", "label").orderBy("diagonal")
+    along = Window.partitionBy("row", "label", "exact").orderBy("diagonal")
     fresh = F.col("diagonal") - F.lag("diagonal").over(along) > max_shift
     merged = (
         votes.withColumn("run", F.when(F.col("exact"), F.col("diagonal")).otherwise(F.sum(F.coalesce(fresh, F.lit(False)).cast("int")).over(along)))
-        .groupBy("doc_id", "row", "label", "exact", "grams", "run")
+        .groupBy("doc_id", "row", "label", "exact", "notice", "grams", "run")
         .agg(
             F.max("n_words").alias("n_words"),
             F.min("diagonal").alias("start"),
             (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("grams")).alias("share"),
         )
     )
-    phrase = F.col("exact") & (F.col("share") == 1)
-    found = phrase | (~F.col("exact") & (F.col("share") >= min_share))
+    whole = F.col("exact") & (F.col("share") == 1)
+    longest = F.max(F.when(whole & F.col("notice"), F.col("grams"))).over(Window.partitionBy("row", "start"))
+    merged = merged.withColumn("longest", longest)
+    phrase = whole & ~F.col("notice")
+    found = phrase | (whole & F.col("notice") & (F.col("grams") == F.col("longest"))) | (~F.col("exact") & (F.col("share") >= min_share))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return merged.groupBy("doc_id", "row").agg(
         F.max("n_words").alias("n_words"),

@@ -35,6 +35,29 @@ def test_templates_survive_small_edits(spark):
     assert (by_doc[2].labels, by_doc[2].score) == ("", 0.0)
 
 
+def test_licence_lines_get_their_labels(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Released under the MIT License.": "mit",
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        "CC BY 4.0": "cc-by",
+        "CC-BY-SA-3.0": "cc-by-sa",
+        "cc by-nd": "cc-by-nd",
+        "CC BY-NC-SA 4.0, and CC BY 4.0 for the data": "cc-by,cc-by-nc-sa",
+        "by cc, nc": "",
+    }
+    found = licenses.find_licenses(documents(spark, list(lines))).collect()
+    assert {list(lines)[r.doc_id]: r.labels for r in found} == lines
+    assert sum(r.n_phrases for r in found) == 3
+
+
+def test_each_passage_is_told_from_the_others(spark):
+    labels = list(licenses.TEMPLATES)
+    found = licenses.find_licenses(documents(spark, list(licenses.TEMPLATES.values()))).collect()
+    assert {labels[r.doc_id]: set(r.labels.split(",")) - set(licenses.PHRASES) for r in found} == {x: {x} for x in labels}
+
+
 def test_repeated_and_null_ids_return_a_row_each(spark):
     docs = spark.createDataFrame([(1, "mit license")] * 2 + [(None, "x")], "doc_id long, text string")
     found = licenses.find_licenses(docs).collect()
