@@ -18,8 +18,9 @@ from crawlindex.operators import clean as clean_ops
 from crawlindex.operators import crawl as crawl_ops
 from crawlindex.operators import graph, index, keywords, merge, rank, search
 from crawlindex.plans import indexing
+from crawlindex.plans.pages import PageTable
 from crawlindex.plans.profiles import CODED, DOCUMENTED
-from crawlindex.sources import cells, html, snapshots
+from crawlindex.sources import cells, html, ordered, snapshots
 from crawlindex.sources import tables as scans
 from crawlindex.streaming import cells_stream, clean_stream, search_stream
 from crawlindex.tables import TableSet
@@ -190,14 +191,10 @@ def attach_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pagerank_step(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One coded round over the stored table, upserted into a new page-table snapshot."""
-    pages = _page_state(spark, folder)
-    step = rank.pagerank_step(pages)
-    table = indexing.write_pages(
-        pages.drop("rank").join(step, "url", "full_outer").select(*schemas.PAGE.fieldNames()),
-        _out(spark, out, "rank-step"),
-    )
-    return table.select("url", "rank")
+    """One coded round over the stored table; its ranks replace the stored ones."""
+    table = PageTable.holding(_page_state(spark, folder), _out(spark, out, "rank-step"))
+    table.upsert(rank.pagerank_step(table.read("out_degree", "outlinks", "rank")))
+    return table.read("rank")
 
 
 def pagerank_warm_start(
@@ -205,8 +202,7 @@ def pagerank_warm_start(
 ) -> DataFrame:
     """Nine coded rounds continuing from the stored ranks and out-degrees."""
     folders = _folders(spark, out, "rank-warm")
-    table = indexing.rank_page_table(_page_state(spark, folder), rank.CODED, folders)
-    return table.select("url", "rank")
+    return indexing.rank_page_table(_page_state(spark, folder), rank.CODED, folders).read("rank")
 
 
 # Ranking the crawl ---------------------------------------------------------
@@ -214,18 +210,14 @@ def pagerank_warm_start(
 
 def pagerank_coded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Coded ranks of every node of the cleaned crawl (nullable)."""
-    table = indexing.ranked_pages(_crawl(spark, folder), CODED, _folders(spark, out, "rank"))
-    return table.select("url", "rank")
+    return indexing.ranked_pages(_crawl(spark, folder), CODED, _folders(spark, out, "rank")).read("rank")
 
 
 def pagerank_documented(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
     """Documented ranks (ten rounds, floor 0.15) of every node."""
-    table = indexing.ranked_pages(
-        _crawl(spark, folder), DOCUMENTED, _folders(spark, out, "rank-doc")
-    )
-    return table.select("url", "rank")
+    return indexing.ranked_pages(_crawl(spark, folder), DOCUMENTED, _folders(spark, out, "rank-doc")).read("rank")
 
 
 def pagerank_trace(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -251,20 +243,18 @@ def top_ranked_pages(spark: SparkSession, folder: str, out: str | None = None) -
     table = indexing.ranked_pages(
         _crawl(spark, folder), CODED, _folders(spark, out, "rank-top")
     )
-    return search.top_ranked(table.select("url", "rank"), table.filter(F.col("title").isNotNull()))
+    return search.top_ranked(table.read("rank"), table.read("title").filter(F.col("title").isNotNull()))
 
 
 # Keywords ------------------------------------------------------------------
 
 
 def _keywords_written(spark, folder, style, out, name) -> DataFrame:
-    folders = _folders(spark, out, name)
-    pages = indexing.write_pages(_clean(spark, folder), folders.clean)
-    with_kw = pages.withColumn("rank", F.lit(None).cast("double")).withColumn(
-        "keyword", F.lit(None).cast("string")
-    )
-    table = indexing.write_pages(keywords.with_keywords(with_kw, style), folders.pages)
-    return table.filter(F.col("keyword").isNotNull()).select("url", "keyword")
+    pages = _clean(spark, folder)
+    table = PageTable(spark, _folders(spark, out, name).pages)
+    table.replace({"text": pages, "links": pages}, deal=True)
+    table.upsert(keywords.extract_keywords(table.read("title", "inlinks"), style))
+    return table.read("keyword").filter(F.col("keyword").isNotNull())
 
 
 def extract_keywords_coded(
@@ -292,8 +282,9 @@ def concat_keyword(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_keywords(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Coded keywords re-extracted from the stored table and written back by URL."""
-    updated = keywords.with_keywords(_page_state(spark, folder), "coded")
-    return indexing.write_pages(updated, _out(spark, out, "upsert-keywords"))
+    table = PageTable.holding(_page_state(spark, folder), _out(spark, out, "upsert-keywords"))
+    table.upsert(keywords.extract_keywords(table.read("title", "inlinks"), "coded"))
+    return table.read()
 
 
 def first_keyword_per_url(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,9 +328,9 @@ def group_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_index(spark: SparkSession, folder: str) -> DataFrame:
     """Postings numbered in (keyword, url) order over the whole index."""
-    postings = index.build_index(_page_state(spark, folder))
-    numbered = index.number_sorted(index.sort_index(postings))
-    return numbered.select("position", "keyword", "url", "rank", "content")
+    path = session.scratch_dir(spark, "sort-index")
+    indexing.write_index(index.build_index(_page_state(spark, folder)), path)
+    return ordered.with_positions(spark, path, schemas.POSTINGS)
 
 
 def format_postings_coded(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +368,8 @@ def write_index(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
     Writing again replaces the table there; the run's own tables lie elsewhere.
     """
-    return indexing.write_index(crawl_to_index_coded(spark, folder), _out(spark, out, "index"))
+    folders = indexing.RunFolders.fresh(spark, "write-index", index_at=out)
+    return indexing.crawl_to_index(_crawl(spark, folder), CODED, folders)
 
 
 def index_keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,31 +377,44 @@ def index_keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
     return index.index_keyword_stats(crawl_to_index_coded(spark, folder))
 
 
+def _asked_postings(spark: SparkSession, folder: str, requests: DataFrame, prefixes: bool = False) -> DataFrame:
+    """Postings from the files of a fresh coded index that can answer the requests."""
+    folders = indexing.RunFolders.fresh(spark, "search")
+    indexing.crawl_to_index(_crawl(spark, folder), CODED, folders)
+    asked = search.request_keywords(requests).select("keyword")
+    return indexing.find_postings(spark, folders.index, asked, prefixes=prefixes)
+
+
 def keyword_search_topk(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best pages under each lookup's exact keyword in the coded index."""
     requests = scans.scan_requests(spark, TableSet(folder).requests)
-    return search.keyword_search_topk(requests, crawl_to_index_coded(spark, folder))
+    return search.keyword_search_topk(requests, _asked_postings(spark, folder, requests))
 
 
 def keyword_search_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Every page of the coded index whose keyword begins with what was looked up."""
     requests = scans.scan_requests(spark, TableSet(folder).requests)
-    return search.prefix_matches(requests, crawl_to_index_coded(spark, folder))
+    return search.prefix_matches(requests, _asked_postings(spark, folder, requests, prefixes=True))
 
 
 def unanswered_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Lookups the coded index has no page for, to see what users miss."""
     requests = scans.scan_requests(spark, TableSet(folder).requests)
-    return search.unanswered(requests, crawl_to_index_coded(spark, folder))
+    return search.unanswered(requests, _asked_postings(spark, folder, requests))
 
 
 def word_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The crawl's pages by every word they hold, with coded ranks, stored in word order."""
-    folders = _folders(spark, out, "word-index")
+    return snapshots.read_snapshot(spark, _store_words(spark, folder, _folders(spark, out, "word-index")))
+
+
+def _store_words(spark: SparkSession, folder: str, folders: indexing.RunFolders) -> str:
+    """Store the crawl's word index; returns its path."""
     pages = indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
     path = f"{folders.root}/words"
-    snapshots.write_snapshot(index.word_index(pages), path)
-    return snapshots.read_snapshot(spark, path)
+    ordered.write_ordered(index.word_index(pages.read("title", "content", "rank")), path, "word", "url")
+    pages.release()
+    return path
 
 
 def all_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,9 +466,9 @@ def fetch_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_inlinks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The crawl's page table with the inlinks that its pages really carry, stored."""
-    folders = _folders(spark, out, "rebuild-inlinks")
-    pages = indexing.write_pages(_clean(spark, folder), folders.clean)
-    return indexing.write_pages(graph.rebuild_inlinks(pages), folders.pages)
+    root = _folders(spark, out, "rebuild-inlinks").root
+    pages = indexing.write_pages(_clean(spark, folder), f"{root}/recorded")
+    return indexing.write_pages(graph.rebuild_inlinks(pages), f"{root}/pages")
 
 
 def clean_pages_from_cells(
@@ -481,8 +486,9 @@ def clean_pages_from_cells(
 
 def refresh_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The stored page table with the crawl's cleaned pages merged in."""
-    merged = merge.merge_pages(_page_state(spark, folder), _clean(spark, folder))
-    return indexing.write_pages(merged, _out(spark, out, "refresh-pages"))
+    table = PageTable.holding(_page_state(spark, folder), _out(spark, out, "refresh-pages"))
+    table.merge(_clean(spark, folder))
+    return table.read()
 
 
 def refresh_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -9,10 +9,9 @@ skips most files; the nested one-row-per-keyword form is built on request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlindex import session
 from crawlindex.functions import format as fmt
 from crawlindex.functions import text
 
@@ -46,40 +45,6 @@ def build_index(pages: DataFrame) -> DataFrame:
     return drop_blank_keywords(project_postings(pages))
 
 
-def sort_index(postings: DataFrame) -> DataFrame:
-    """Postings range-partitioned and sorted by keyword, then URL.
-
-    Range partitioning samples the keys, so a keyword holding many postings is
-    split across partitions at URL boundaries instead of filling one task.
-    """
-    return postings.repartitionByRange("keyword", "url").sortWithinPartitions("keyword", "url")
-
-
-def number_sorted(sorted_postings: DataFrame) -> DataFrame:
-    """Add ``position``, the 1-based place in (keyword, url) order over all rows.
-
-    The sorted rows are checkpointed, each partition's row count is summed
-    into an offset (one small row per partition), and rows are numbered from
-    their partition's offset: no single-task window over the whole index.
-    """
-    session.checkpoint_root(sorted_postings.sparkSession)
-    tagged = sorted_postings.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_id", F.monotonically_increasing_id()
-    ).checkpoint(eager=True)
-    sizes = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
-    )
-    offsets = sizes.select(
-        "_part",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-    )
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "position", F.col("_offset") + (F.col("_id") - F.col("_first")) + F.lit(1)
-    )
-    return numbered.drop("_part", "_id", "_first", "_offset")
-
-
 def group_postings(postings: DataFrame) -> DataFrame:
     """One row per keyword with its postings as (url, rank, content) in URL order."""
     entry = F.struct("url", "rank", "content")
@@ -100,13 +65,12 @@ def word_index(pages: DataFrame) -> DataFrame:
     """(word, url, occurrences, rank) for each different word of a page's title and text.
 
     A word is a longest run of letters, marks and numbers, lower-cased afterwards.
-    Rows without a title are not pages.  The result is ordered by word, then URL.
+    Rows without a title are not pages.
     """
     words = F.concat(*[F.regexp_extract_all(text.or_empty(c), F.lit(r"([\p{L}\p{M}\p{N}]+)")) for c in ("title", "content")])
     found = pages.filter(F.col("title").isNotNull()).select("url", "rank", F.explode(words).alias("word"))
     counted = found.groupBy(F.lower("word").alias("word"), "url", "rank").agg(F.count(F.lit(1)).alias("occurrences"))
-    ordered = counted.repartitionByRange("word", "url").sortWithinPartitions("word", "url")
-    return ordered.select("word", "url", "occurrences", "rank")
+    return counted.select("word", "url", "occurrences", "rank")
 
 
 def enrich_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:

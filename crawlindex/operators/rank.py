@@ -14,8 +14,8 @@ Ranks are never normalized.  Nodes are the pages plus every link target
 that is not a page (a stub, out-degree 0).
 
 At scale a round is two joins and one aggregation with a single shuffle:
-the edge table is stored once bucketed by source and every round's ranks
-bucketed by URL with the same bucket count, so both joins read co-located
+each source's link targets are stored once, as one row bucketed by source, and every
+round's ranks bucketed by URL with the same bucket count, so both joins read co-located
 buckets, and shares are partially summed per target before the one exchange
 of the round.  Every round is committed before the next reads it, which cuts
 the lineage and lets a stopped run resume from the last stored round.
@@ -85,6 +85,12 @@ def graph_edges(pages: DataFrame) -> DataFrame:
     )
 
 
+def link_lists(pages: DataFrame) -> DataFrame:
+    """(src, targets) for each page row that links anywhere: all outlinks keys other than ''."""
+    lists = pages.select(F.col("url").alias("src"), links.linked_urls("outlinks").alias("targets"))
+    return lists.filter(F.size("targets") > 0)
+
+
 def link_contributions(pages: DataFrame, rule: RankRule = CODED) -> DataFrame:
     """One row per link: src, dst and the source's share."""
     return pages.select(
@@ -142,11 +148,14 @@ def rank_nodes(pages: DataFrame, rule: RankRule = CODED) -> DataFrame:
     return own.unionByName(stubs)
 
 
-def rank_round(ranks: DataFrame, edges: DataFrame, rule: RankRule = CODED) -> DataFrame:
-    """One synchronous round over (url, deg, rank) nodes and (src, dst) edges."""
+def rank_round(ranks: DataFrame, lists: DataFrame, rule: RankRule = CODED) -> DataFrame:
+    """One synchronous round over (url, deg, rank) nodes and (src, targets) link lists.
+
+    Lists are taken apart after the join, so that sorts one row per page, not per link.
+    """
     sources = ranks.select(F.col("url").alias("src"), "deg", "rank")
-    shares = edges.join(sources, "src", "left").select(
-        "dst", share_expr(F.col("rank"), F.col("deg"), rule).alias("share")
+    shares = lists.join(sources, "src", "left").select(
+        F.explode("targets").alias("dst"), share_expr(F.col("rank"), F.col("deg"), rule).alias("share")
     )
     totals = shares.groupBy(F.col("dst").alias("url")).agg(F.sum("share").alias("total"))
     joined = ranks.join(totals, "url", "left")
@@ -163,13 +172,13 @@ def rank_round(ranks: DataFrame, edges: DataFrame, rule: RankRule = CODED) -> Da
 def pagerank_step(pages: DataFrame, rule: RankRule = CODED) -> DataFrame:
     """One round from the stored ranks and degrees: (url, rank) per node."""
     nodes = rank_nodes(pages, rule)
-    return rank_round(nodes, graph_edges(pages), rule).select("url", "rank")
+    return rank_round(nodes, link_lists(pages), rule).select("url", "rank")
 
 
 class RoundStore:
-    """Folder holding the edge list and each finished round's ranks.
+    """Folder holding the link lists and each finished round's ranks.
 
-    Edges are stored bucketed by source and every round bucketed by URL, all
+    Link lists are stored bucketed by source and every round bucketed by URL, all
     with the same bucket count, which is also the shuffle width of the
     per-round aggregation.  Both joins of a round then read co-located buckets
     and the only exchange left is the partially summed shares.  Round ``n`` is
@@ -205,8 +214,8 @@ class RoundStore:
         return f"{self.folder}/round-{n:04d}"
 
     @property
-    def edges_path(self) -> str:
-        return f"{self.folder}/edges"
+    def lists_path(self) -> str:
+        return f"{self.folder}/links"
 
     def has(self, n: int) -> bool:
         return snapshots.is_snapshot_table(self.spark, self.path(n))
@@ -224,10 +233,22 @@ class RoundStore:
     def read(self, n: int) -> DataFrame:
         return snapshots.read_bucketed(self.spark, self.path(n), "url", self.buckets)
 
-    def edges(self, pages: DataFrame) -> DataFrame:
-        if not snapshots.is_snapshot_table(self.spark, self.edges_path):
-            snapshots.write_bucketed(graph_edges(pages), self.edges_path, "src", self.buckets)
-        return snapshots.read_bucketed(self.spark, self.edges_path, "src", self.buckets)
+    def lists(self, pages: DataFrame) -> DataFrame:
+        if not snapshots.is_snapshot_table(self.spark, self.lists_path):
+            snapshots.write_bucketed(link_lists(pages), self.lists_path, "src", self.buckets)
+        return snapshots.read_bucketed(self.spark, self.lists_path, "src", self.buckets)
+
+    def expire(self, upto: int, *, keep: int = 1, older_than: float = 0) -> list[tuple[str, str]]:
+        """Remove rounds before the newest ``keep``, as ``snapshots.expire`` does; ``(round, state)`` of each."""
+        found = []
+        last = self.last(upto)
+        for n in range(last + 1):
+            if n > last - max(1, keep):
+                found.append((f"round-{n:04d}", "kept"))
+            else:
+                snapshots.forget_bucketed(self.spark, self.path(n))
+                found.append((f"round-{n:04d}", snapshots.expire_table(self.spark, self.path(n), older_than=older_than)))
+        return found
 
     def release(self) -> None:
         """Drop the catalog entries of the stored tables; their files stay."""
@@ -256,10 +277,10 @@ def run_rounds(pages: DataFrame, rule: RankRule, rounds: RoundStore) -> DataFram
         rounds.write(rank_nodes(graph, rule), 0)
         done = 0
     if done < rule.iterations:
-        edges = rounds.edges(graph)
+        lists = rounds.lists(graph)
         ranks = rounds.read(done)
         for n in range(done + 1, rule.iterations + 1):
-            rounds.write(rank_round(ranks, edges, rule), n)
+            rounds.write(rank_round(ranks, lists, rule), n)
             ranks = rounds.read(n)
     return rounds.read(rule.iterations)
 

@@ -1,18 +1,17 @@
 """The indexing run and its re-runs.
 
-Stages run in order, each reading the table the previous stage wrote:
-
-1. clean: crawl rows -> page table snapshot;
-2. rank: rounds over the page table's link graph, each round stored;
-3. keywords: set on the ranked page table, which is then stored;
-4. index: postings of pages with keyword and rank, written range-sorted.
-
-Page tables passed between stages are stored bucketed by URL with the same
-bucket count as the rank rounds, so attaching the final ranks to the pages
-is a join of co-located buckets: after cleaning, the page table (the only
-table carrying page text) is never shuffled again until the index is sorted.
-Every table is a committed snapshot under the run folder, so a failed stage
-leaves each earlier table readable and readers never see a half-written one.
+Stages run in order, each reading the tables that earlier ones wrote:
+
+1. clean: crawl rows -> text and links of the page table;
+2. rank: rounds over the page table's link lists, each round stored;
+3. keywords: written with the final ranks as the page table's marks;
+4. index: postings of pages with keyword and rank, written in key order.
+
+The page table keeps text, links and marks apart, in parts by URL that are bucketed
+like the rank rounds.  Attaching ranks and keywords therefore writes two narrow
+columns and joins without a shuffle: after cleaning, page text is read once
+more, for the index.  Every table is committed whole, so a failed stage leaves
+each earlier table readable and readers never see a half-written one.
 """
 
 from __future__ import annotations
@@ -20,25 +19,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlindex import schemas, session
 from crawlindex.operators import clean, index, keywords, merge, rank
+from crawlindex.plans.pages import PageTable
 from crawlindex.plans.profiles import CODED, Profile
-from crawlindex.sources import snapshots
-
-PAGE_COLUMNS = schemas.PAGE.fieldNames()
+from crawlindex.sources import ordered, snapshots
 
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Where one run keeps its tables."""
+    """Where one run keeps its tables; the index may lie elsewhere."""
 
     root: str
-
-    @property
-    def clean(self) -> str:
-        return f"{self.root}/pages_clean"
+    index_at: str | None = None
 
     @property
     def ranks(self) -> str:
@@ -50,11 +44,11 @@ class RunFolders:
 
     @property
     def index(self) -> str:
-        return f"{self.root}/index"
+        return self.index_at or f"{self.root}/index"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "RunFolders":
-        return cls(session.scratch_dir(spark, name))
+    def fresh(cls, spark: SparkSession, name: str, index_at: str | None = None) -> "RunFolders":
+        return cls(session.scratch_dir(spark, name), index_at)
 
 
 def write_pages(pages: DataFrame, path: str) -> DataFrame:
@@ -64,108 +58,91 @@ def write_pages(pages: DataFrame, path: str) -> DataFrame:
 
 
 def write_index(postings: DataFrame, path: str) -> DataFrame:
-    """Commit the postings ordered by keyword then URL; return them read back.
-
-    Files follow the range order, and each file's keyword statistics let a
-    range read skip the files around the keywords it wants.
-    """
-    snapshots.write_snapshot(index.sort_index(postings), path)
+    """Commit the postings ordered by keyword then URL; return them read back."""
+    ordered.write_ordered(postings, path, "keyword", "url")
     return snapshots.read_snapshot(postings.sparkSession, path, schemas.POSTINGS)
 
 
-class _Stages:
-    """Stage tables of one run, bucketed by URL; catalog entries dropped at the end."""
+def find_postings(spark: SparkSession, path: str, keys: DataFrame, *, prefixes: bool = False) -> DataFrame:
+    """Postings from only those files of a stored index that can hold a key of ``keys``, or one that begins so."""
+    return ordered.read_keys(spark, path, schemas.POSTINGS, keys, prefixes=prefixes)
+
+
+class _Run:
+    """One run's page table and rank rounds, bucketed alike; catalog entries end with the run."""
 
     def __init__(self, spark: SparkSession, folders: RunFolders):
-        self.spark = spark
         self.folders = folders
         self.rounds = rank.RoundStore(spark, folders.ranks)
-        self.buckets = self.rounds.buckets
-        self.tables: list[str] = []
+        self.pages = PageTable(spark, folders.pages, self.rounds.buckets)
 
-    def store(self, df: DataFrame, path: str) -> DataFrame:
-        snapshots.write_bucketed(df, path, "url", self.buckets)
-        self.tables.append(path)
-        return snapshots.read_bucketed(self.spark, path, "url", self.buckets)
+    def __enter__(self) -> _Run:
+        return self
 
-    def release(self) -> None:
+    def __exit__(self, *_) -> None:
         self.rounds.release()
-        for path in self.tables:
-            snapshots.forget_bucketed(self.spark, path)
-
+        self.pages.release()
 
-def _with_rank_and_keyword(pages: DataFrame) -> DataFrame:
-    for name, kind in (("rank", "double"), ("keyword", "string")):
-        if name not in pages.columns:
-            pages = pages.withColumn(name, F.lit(None).cast(kind))
-    return pages.select(*PAGE_COLUMNS)
+    def store(self, pages: DataFrame, *groups: str, deal: bool = True) -> None:
+        """Fill the given column groups from one table of pages."""
+        self.pages.replace({g: pages for g in groups}, deal=deal)
 
+    def mark(self, profile: Profile, keyword: bool = True) -> None:
+        """Write ``profile``'s ranks, stubs included, and the keywords: new ones where there are any, if asked."""
+        ranks = rank.run_rounds(self.pages.read("out_degree", "outlinks", "rank", bucketed=True), profile.rank_rule, self.rounds)
+        if keyword:
+            marked = keywords.with_keywords(self.pages.read("title", "inlinks", "keyword"), profile.keyword_style)
+        else:
+            marked = self.pages.read("keyword", bucketed=True)
+        # Ranking has a row for every page.
+        self.store(ranks.select("url", "rank").join(marked.select("url", "keyword"), "url", "left"), "marks", deal=False)
 
-def _rank_and_keyword(stages: _Stages, pages: DataFrame, profile: Profile, keyword: bool) -> DataFrame:
-    """Stored page table with ``profile``'s ranks (stubs inserted) and, if asked, keywords."""
-    ranks = rank.run_rounds(pages, profile.rank_rule, stages.rounds)
-    ranked = pages.drop("rank").join(ranks.select("url", "rank"), "url", "full_outer")
-    table = ranked.select(*PAGE_COLUMNS)
-    if keyword:
-        table = keywords.with_keywords(table, profile.keyword_style)
-    return stages.store(table, stages.folders.pages)
+    def postings(self) -> DataFrame:
+        return index.build_index(self.pages.read("content", "rank", "keyword"))
 
 
-def _run_from_pages(
-    stages: _Stages, pages: DataFrame, profile: Profile, old_index: DataFrame | None = None
-) -> DataFrame:
-    table = _rank_and_keyword(stages, pages, profile, keyword=True)
-    postings = index.build_index(table)
-    if old_index is not None:
-        postings = merge.merge_index(old_index, postings)
-    write_index(postings, stages.folders.index)
-    stages.release()
-    return snapshots.read_snapshot(stages.spark, stages.folders.index, schemas.POSTINGS)
+def _index_clean_pages(pages: DataFrame, profile: Profile, folders: RunFolders) -> DataFrame:
+    with _Run(pages.sparkSession, folders) as run:
+        run.store(pages, "text", "links")
+        run.mark(profile)
+        return write_index(run.postings(), folders.index)
 
 
 def crawl_rows_to_index(
     rows: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
 ) -> DataFrame:
     """Clean, rank, keyword and index crawl rows that hold one version per key."""
-    spark = rows.sparkSession
-    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"index-{profile.name}"))
-    pages = stages.store(_with_rank_and_keyword(clean.clean_rows(rows)), stages.folders.clean)
-    return _run_from_pages(stages, pages, profile)
+    folders = folders or RunFolders.fresh(rows.sparkSession, f"index-{profile.name}")
+    return _index_clean_pages(clean.clean_rows(rows), profile, folders)
 
 
 def crawl_to_index(
     crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
 ) -> DataFrame:
     """Clean, rank, keyword and index a crawl export; returns the stored postings."""
-    spark = crawl.sparkSession
-    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"index-{profile.name}"))
-    pages = stages.store(_with_rank_and_keyword(clean.clean_pages(crawl)), stages.folders.clean)
-    return _run_from_pages(stages, pages, profile)
+    folders = folders or RunFolders.fresh(crawl.sparkSession, f"index-{profile.name}")
+    return _index_clean_pages(clean.clean_pages(crawl), profile, folders)
 
 
 def ranked_pages(
     crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
-) -> DataFrame:
-    """Clean and rank a crawl; the stored page table with ranks and stubs."""
+) -> PageTable:
+    """Clean and rank a crawl; the stored page table with ranks and stubs, without keywords."""
     spark = crawl.sparkSession
-    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"rank-{profile.name}"))
-    pages = stages.store(_with_rank_and_keyword(clean.clean_pages(crawl)), stages.folders.clean)
-    _rank_and_keyword(stages, pages, profile, keyword=False)
-    stages.release()
-    return snapshots.read_snapshot(spark, stages.folders.pages, schemas.PAGE)
+    folders = folders or RunFolders.fresh(spark, f"rank-{profile.name}")
+    with _Run(spark, folders) as run:
+        run.store(clean.clean_pages(crawl), "text", "links")
+        run.mark(profile, keyword=False)
+    return PageTable(spark, folders.pages)
 
 
-def rank_page_table(
-    pages: DataFrame, rule: rank.RankRule, folders: RunFolders
-) -> DataFrame:
-    """Continue ranking a stored page table from its ranks; the stored result."""
+def rank_page_table(pages: DataFrame, rule: rank.RankRule, folders: RunFolders) -> PageTable:
+    """Continue ranking a page table from its ranks; the stored result."""
     spark = pages.sparkSession
-    stages = _Stages(spark, folders)
-    stored = stages.store(pages.select(*PAGE_COLUMNS), folders.clean)
-    profile = Profile("custom", rule, "coded", "")
-    _rank_and_keyword(stages, stored, profile, keyword=False)
-    stages.release()
-    return snapshots.read_snapshot(spark, folders.pages, schemas.PAGE)
+    with _Run(spark, folders) as run:
+        run.store(pages, "text", "links", "marks")
+        run.mark(Profile("custom", rule, "coded", ""), keyword=False)
+    return PageTable(spark, folders.pages)
 
 
 def refresh_all(
@@ -182,7 +159,9 @@ def refresh_all(
     URL, stale postings stay).  Returns the merged index.
     """
     spark = crawl.sparkSession
-    stages = _Stages(spark, folders or RunFolders.fresh(spark, f"refresh-{profile.name}"))
-    merged = merge.merge_pages(old_pages, clean.clean_pages(crawl))
-    pages = stages.store(merged.select(*PAGE_COLUMNS), stages.folders.clean)
-    return _run_from_pages(stages, pages, profile, old_index=index.build_index(old_pages))
+    folders = folders or RunFolders.fresh(spark, f"refresh-{profile.name}")
+    with _Run(spark, folders) as run:
+        # A join by URL has dealt the merged pages to their parts already.
+        run.store(merge.merge_pages(old_pages, clean.clean_pages(crawl)), "text", "links", "marks", deal=False)
+        run.mark(profile)
+        return write_index(merge.merge_index(index.build_index(old_pages), run.postings()), folders.index)

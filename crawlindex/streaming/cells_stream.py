@@ -27,25 +27,28 @@ class CellBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = tables.read_before(spark, self.cells_path, LATEST_CELL, batch_id)
-        rows = tables.read_before(spark, self.rows_path, schemas.CRAWL_ROW, batch_id)
+        # Dealt by whole cell keys, as one row can hold very many cells.
+        cells = tables.open_before(spark, self.cells_path, LATEST_CELL, batch_id, keys=len(cell_ops.CELL_KEY))
+        rows = tables.open_before(spark, self.rows_path, schemas.CRAWL_ROW, batch_id)
         incoming = cell_ops.latest_cells(batch).select(*LATEST_CELL.fieldNames())
+        arrived = cells.touched(incoming)
+        stored = cells.read(parts=arrived, before=batch_id)
         known = stored.select(*cell_ops.CELL_KEY, F.col("ts").alias("_stored_ts"))
         newer = (
             incoming.join(known, cell_ops.CELL_KEY, "left")
             .filter(F.col("_stored_ts").isNull() | (F.col("ts") > F.col("_stored_ts")))
             .drop("_stored_ts")
         )
-        merged = stored.join(
-            newer.select(*cell_ops.CELL_KEY), cell_ops.CELL_KEY, "left_anti"
-        ).unionByName(newer)
+        changed = cells.touched(newer)
+        kept = cells.read(parts=changed, before=batch_id).join(newer.select(*cell_ops.CELL_KEY), cell_ops.CELL_KEY, "left_anti")
+        tables.commit(kept.unionByName(newer), cells, changed, batch_id)
+
         touched = newer.select("row_key").distinct()
-        tables.commit(merged, self.cells_path, batch_id)
-        current = tables.read_or_empty(spark, self.cells_path, LATEST_CELL)
-        redecoded = cell_ops.decode_crawl_cells(current.join(touched, "row_key", "left_semi"))
-        kept = rows.join(touched, "row_key", "left_anti")
-        out = kept.unionByName(redecoded.select(*schemas.CRAWL_ROW.fieldNames()))
-        tables.commit(out, self.rows_path, batch_id)
+        current = cells.read().join(touched, "row_key", "left_semi")
+        redecoded = cell_ops.decode_crawl_cells(current).select(*schemas.CRAWL_ROW.fieldNames())
+        changed = rows.touched(touched)
+        kept = rows.read(parts=changed, before=batch_id).join(touched, "row_key", "left_anti")
+        tables.commit(kept.unionByName(redecoded), rows, changed, batch_id)
 
 
 def decode_cells_stream(

@@ -28,37 +28,31 @@ class CleanBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = tables.read_before(spark, self.versions_path, schemas.CRAWL, batch_id)
-        pages = tables.read_before(spark, self.pages_path, schemas.CLEAN_PAGE, batch_id)
+        versions = tables.open_before(spark, self.versions_path, schemas.CRAWL, batch_id)
+        pages = tables.open_before(spark, self.pages_path, schemas.CLEAN_PAGE, batch_id)
         incoming = crawl_ops.latest_versions(batch.select(*schemas.CRAWL.fieldNames()))
-        known = stored.select("row_key", F.col("fetch_time").alias("_stored_time"))
+        known = versions.read("fetch_time", before=batch_id).withColumnRenamed("fetch_time", "_stored_time")
         newer = (
             incoming.join(known, "row_key", "left")
-            .filter(
-                F.col("_stored_time").isNull()
-                | (F.col("fetch_time") > F.col("_stored_time"))
-            )
+            .filter(F.col("_stored_time").isNull() | (F.col("fetch_time") > F.col("_stored_time")))
             .drop("_stored_time")
         )
-        versions = stored.join(newer.select("row_key"), "row_key", "left_anti").unionByName(
-            newer
-        )
-        touched_keys = newer.select("row_key")
-        before = stored.join(touched_keys, "row_key", "left_semi").select("base_url")
-        affected = (
-            before.unionByName(newer.select("base_url"))
-            .filter(F.col("base_url").isNotNull())
-            .distinct()
-            .withColumnRenamed("base_url", "url")
-        )
-        tables.commit(versions, self.versions_path, batch_id)
-        current = tables.read_or_empty(spark, self.versions_path, schemas.CRAWL)
-        candidates = current.join(
-            affected.withColumnRenamed("url", "base_url"), "base_url", "left_semi"
-        )
-        refreshed = clean.clean_rows(candidates)
-        kept = pages.join(affected, "url", "left_anti")
-        tables.commit(kept.unionByName(refreshed), self.pages_path, batch_id)
+        changed = versions.touched(newer)
+        stored = versions.read(parts=changed, before=batch_id)
+        kept = stored.join(newer.select("row_key"), "row_key", "left_anti")
+        tables.commit(kept.unionByName(newer), versions, changed, batch_id)
+
+        moved = stored.join(newer.select("row_key"), "row_key", "left_semi").select("base_url")
+        affected = moved.union(newer.select("base_url")).filter(F.col("base_url").isNotNull()).distinct()
+        # Narrow columns tell which keys speak for these URLs; only their parts are read with text.
+        keys = versions.read("fetch_time", "status", "base_url").join(affected, "base_url", "left_semi")
+        chosen = crawl_ops.page_versions(keys)
+        rows = versions.read(parts=versions.touched(chosen)).join(chosen.select("row_key"), "row_key", "left_semi")
+        refreshed = clean.page_rows(rows).select(*clean.PAGE_COLUMNS)
+        urls = affected.withColumnRenamed("base_url", "url")
+        changed = pages.touched(urls)
+        kept = pages.read(parts=changed, before=batch_id).join(urls, "url", "left_anti")
+        tables.commit(kept.unionByName(refreshed), pages, changed, batch_id)
 
 
 def clean_pages_stream(

@@ -1,41 +1,43 @@
 """Keyed state tables that micro-batches merge into.
 
-Each micro-batch reads the current snapshot of its state tables, merges the
-batch in and commits the result as snapshot number ``batch_id``.  A batch that
-is replayed after a failure reads the snapshot it already wrote, finds nothing
-newer to merge and writes the same content again, so replays neither lose
-nor double-count rows; the streaming checkpoint records which input files
-each batch covered.
+Each micro-batch reads the state as the batches before it left it, and replaces the
+parts that hold its keys; all other parts stay as they are.  The result is committed under
+the number ``batch_id``.  A batch may stop anywhere and run again: it starts from the
+same state, and its result takes the place of an earlier attempt.  The streaming
+checkpoint records which input files each batch covered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crawlindex.sources import snapshots
+from crawlindex.sources.parts import PartedTable
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if snapshots.is_snapshot_table(spark, path):
-        return snapshots.read_snapshot(spark, path, schema)
-    return spark.createDataFrame([], schema)
+    """The whole table, keyed by its first column, as it is now."""
+    return PartedTable(spark, path, schema).read()
 
 
-def read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The table as the batch before ``batch_id`` left it, so that a replayed batch starts alike.
+def open_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, keys: int = 1) -> PartedTable:
+    """The state table for batch ``batch_id``, keyed by its first ``keys`` columns.
 
     A table with later batches belongs to a stream with another checkpoint; going
     on from it would lose rows, so that is an error.
     """
-    if snapshots.latest_version(spark, path) > batch_id:
+    table = PartedTable(spark, path, schema, keys=keys)
+    if snapshots.latest_version(spark, table.manifests) > batch_id:
         raise ValueError(f"{path} holds later batches than {batch_id}: use its checkpoint or a new folder")
-    location = snapshots.snapshot_before(spark, path, batch_id)
-    return spark.read.schema(schema).parquet(location) if location else spark.createDataFrame([], schema)
+    return table
 
 
-def commit(df: DataFrame, path: str, batch_id: int) -> None:
-    snapshots.write_snapshot(df, path, version=batch_id)
+def commit(df: DataFrame, table: PartedTable, parts: Collection[int], batch_id: int) -> None:
+    """Replace ``parts`` by the rows of ``df`` as the state after ``batch_id``."""
+    table.replace({"rows": df}, parts, version=batch_id, deal=True)
 
 
 def read_stream(spark: SparkSession, schema: T.StructType, source: str, files_per_batch=None):

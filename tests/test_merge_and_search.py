@@ -7,15 +7,15 @@ import pytest
 from crawlindex import schemas
 from crawlindex.operators import clean, index, keywords, merge, search
 from crawlindex.plans import indexing
+from crawlindex.plans.pages import PageTable
 from crawlindex.plans.profiles import CODED
-from crawlindex.sources import snapshots
 from tests import golden
 
 
 def test_recrawl_merges_into_the_ranked_table(spark, tmp_folder):
     folders = indexing.RunFolders(tmp_folder)
     old_index = indexing.crawl_to_index(golden.crawl(spark), CODED, folders)
-    table = snapshots.read_snapshot(spark, folders.pages, schemas.PAGE)
+    table = PageTable(spark, folders.pages).read()
     recrawl = spark.createDataFrame(
         [("r01", "a", 2, "Alpha2", "ca", {"b": "new"}, {"c": "home"}, golden.T0)], schemas.CRAWL
     )

@@ -79,10 +79,12 @@ def test_a_rank_round_shuffles_once(spark, tmp_folder, no_broadcast):
     )
     store = rank.RoundStore(spark, tmp_folder)
     store.write(rank.rank_nodes(rows), 0)
-    ranks, edges = store.read(0), store.edges(rows)
-    plan = _plan(rank.rank_round(ranks, edges))
+    ranks, lists = store.read(0), store.lists(rows)
+    plan = _plan(rank.rank_round(ranks, lists))
     store.release()
     assert plan.count("Exchange") == 1
+    # Links are taken apart after the join, so the sorts below it see one row per page.
+    assert plan.index("Generate") < plan.rindex("SortMergeJoin")
 
 
 def test_no_python_evaluation(spark, sf01):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crawlindex import schemas
 from crawlindex.operators import clean, index, merge, rank
 from crawlindex.plans import indexing
+from crawlindex.plans.pages import PageTable
 from crawlindex.plans.profiles import CODED
 from crawlindex.sources import tables
 from tests import compare, golden
@@ -108,7 +109,7 @@ def test_documented_ranks_sum_to_node_count_without_dead_ends(spark, tmp_folder)
 def test_merging_a_table_with_its_own_pages_changes_nothing(spark, tmp_folder):
     folders = indexing.RunFolders(tmp_folder)
     indexing.crawl_to_index(golden.crawl(spark), CODED, folders)
-    table = spark.read.parquet(indexing.snapshots.current_snapshot(spark, folders.pages))
+    table = PageTable(spark, folders.pages).read()
     cleaned = clean.clean_pages(golden.crawl(spark))
     assert _rows(merge.merge_pages(table, cleaned)) == _rows(table.select(*schemas.PAGE.fieldNames()))
 

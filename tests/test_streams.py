@@ -1,6 +1,7 @@
 """Streams over files that arrive in order, with late versions, copies and restarts."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -91,6 +92,19 @@ def test_clean_batch_may_stop_anywhere_and_run_again(spark, tmp_folder, monkeypa
         run(batches[0], 0)
 
 
+def test_a_small_batch_writes_one_part_of_each_table(spark, tmp_folder):
+    run = clean_stream.CleanBatches(tmp_folder)
+    rows = [(f"k{i}", f"u{i}", 2, "T", "c", {}, {}, _t(1)) for i in range(50)]
+    run(spark.createDataFrame(rows, schemas.CRAWL), 0)
+    before = set(glob.glob(f"{tmp_folder}/*/rows/*/*"))
+    assert len(before) > 10
+    run(spark.createDataFrame([("k7", "u7", 2, "New", "c", {}, {}, _t(2))] + rows[:5], schemas.CRAWL), 1)
+    new = set(glob.glob(f"{tmp_folder}/*/rows/*/_part=*")) - before
+    assert sorted(x.split("/")[3] for x in new) == ["pages", "versions"]
+    got = clean_stream.tables.read_or_empty(spark, run.pages_path, schemas.CLEAN_PAGE)
+    assert {r.url: r.title for r in got.collect()} == {f"u{i}": "New" if i == 7 else "T" for i in range(50)}
+
+
 def test_cells_stream_keeps_the_newest_version(spark, tmp_folder):
     def enc(s):
         return s.encode("utf-8")
