@@ -23,7 +23,7 @@ _PER_LONG = 64 // BITS
 _BIN_SHIFT = 63 - (BINS.bit_length() - 1)
 _EMPTY = 2**_BIN_SHIFT - 1
 #: Bins tried one by one before all filled ones are compared.
-_TRIES = 4
+_TRIES = 8
 #: Consecutive ids that one window task holds, and so at most as many documents.
 BLOCK_IDS = 1024
 
@@ -50,7 +50,7 @@ def _shingle_hashes(text: Column, size: int) -> Column:
 
 def _smallest_by_bin(hashes: Column) -> Column:
     """One hash per bin, in order; an empty bin has the largest hash that it could hold."""
-    ends = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), _BIN_SHIFT) + _EMPTY)
+    ends = F.array(*(F.lit((b << _BIN_SHIFT) + _EMPTY).cast("long") for b in range(BINS)))
     return _let(
         F.sort_array(F.concat(hashes, ends)),
         lambda s: F.filter(
@@ -71,16 +71,17 @@ def _densified(bins: Column) -> Column:
     last = 2**BITS - 1
 
     def fill(every: Column, filled: Column) -> Column:
+        def tried(i: Column, attempt: int) -> Column:
+            other = F.get(every, F.pmod(F.xxhash64(i, F.lit(attempt)), F.lit(BINS)).cast("int"))
+            return _let(other, lambda x: F.when(_is_filled(x), x))
+
         def one(value: Column, i: Column) -> Column:
-            result = F.when(_is_filled(value), value)
-            for attempt in range(_TRIES):
-                other = F.get(every, F.pmod(F.xxhash64(i, F.lit(attempt)), F.lit(BINS)).cast("int"))
-                result = F.coalesce(result, F.when(_is_filled(other), other))
             ranked = F.transform(
                 filled,
                 lambda x: F.xxhash64(i, F.shiftright(x, _BIN_SHIFT)).bitwiseAND(F.lit(~last)).bitwiseOR(x.bitwiseAND(F.lit(last))),
             )
-            return F.coalesce(result, F.array_min(ranked), F.lit(0)).bitwiseAND(F.lit(last))
+            copied = F.coalesce(*(tried(i, n) for n in range(_TRIES)), F.array_min(ranked), F.lit(0))
+            return F.when(_is_filled(value), value).otherwise(copied).bitwiseAND(F.lit(last))
 
         return F.transform(every, one)
 
