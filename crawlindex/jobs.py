@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crawlindex import schemas, session
 from crawlindex.operators import clean as clean_ops
 from crawlindex.operators import crawl as crawl_ops
-from crawlindex.operators import graph, index, keywords, merge, rank, search
+from crawlindex.operators import graph, index, keywords, merge, rank, reports, search
 from crawlindex.plans import indexing
 from crawlindex.plans.pages import PageTable
 from crawlindex.plans.profiles import CODED, DOCUMENTED
@@ -417,6 +417,15 @@ def _store_words(spark: SparkSession, folder: str, folders: indexing.RunFolders)
     return path
 
 
+def word_search(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For each lookup the ten best-ranked pages that hold every word asked, from the stored word index."""
+    asked = search.word_queries(scans.scan_requests(spark, TableSet(folder).requests))
+    path = _store_words(spark, folder, _folders(spark, out, "word-search"))
+    words = asked.select(F.explode(F.split("keyword", " ")).alias("word"))
+    found = ordered.read_keys(spark, path, schemas.WORDS, words).select("word", "url", "rank")
+    return search.word_search(asked, found.join(words.distinct(), "word", "left_semi"))
+
+
 def all_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl rows of both regions: newest exported versions and decoded cells."""
     t = TableSet(folder)
@@ -471,6 +480,41 @@ def rebuild_inlinks(spark: SparkSession, folder: str, out: str | None = None) ->
     return indexing.write_pages(graph.rebuild_inlinks(pages), f"{root}/pages")
 
 
+def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with its rank and how often it was fetched and had changed, to plan further fetches."""
+    return reports.refetch_list(_crawl(spark, folder), pagerank_coded(spark, folder))
+
+
+def site_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per site of the link graph: pages, uncrawled URLs, linking sites and ranks, stored."""
+    folders = _folders(spark, out, "site-report")
+    table = indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
+    report = reports.site_report(table.read("title", "rank"), rank.link_lists(table.read("outlinks")))
+    snapshots.write_snapshot(report, f"{folders.root}/sites")
+    table.release()
+    return snapshots.read_snapshot(spark, f"{folders.root}/sites")
+
+
+def unindexed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl rows that don't reach the coded index, each with the first rule that drops it."""
+    return reports.unindexed_pages(_crawl(spark, folder), pagerank_coded(spark, folder))
+
+
+def expire_snapshots(spark: SparkSession, folder: str, out: str | None = None, keep: int = 1, older_than: float = 0) -> DataFrame:
+    """Rank the crawl anew in its run folder, then remove what only earlier versions need.
+
+    Lists every version of the page table and every rank round with its state: the newest
+    ``keep`` and those younger than ``older_than`` seconds are ``kept``, others ``removed``, or
+    ``due`` if another process wrote them.
+    """
+    folders = _folders(spark, out, "expire")
+    for _ in range(2):  # the second run finds the first one's rounds and replaces its pages
+        table = indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
+    rounds = rank.RoundStore(spark, folders.ranks).expire(CODED.rank_rule.iterations, keep=keep, older_than=older_than)
+    rows = [("pages", *x) for x in table.expire(keep=keep, older_than=older_than)] + [("rank_rounds", *x) for x in rounds]
+    return spark.createDataFrame(rows, "table string, version string, state string")
+
+
 def clean_pages_from_cells(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:

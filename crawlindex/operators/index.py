@@ -9,7 +9,7 @@ skips most files; the nested one-row-per-keyword form is built on request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlindex.functions import format as fmt
@@ -61,15 +61,19 @@ def format_postings(postings: DataFrame, style: str = "coded") -> DataFrame:
     )
 
 
+def words_of(column: Column | str) -> Column:
+    """All longest runs of letters, marks and numbers in a text, lower-cased afterwards."""
+    return F.transform(F.regexp_extract_all(text.or_empty(column), F.lit(r"([\p{L}\p{M}\p{N}]+)")), F.lower)
+
+
 def word_index(pages: DataFrame) -> DataFrame:
     """(word, url, occurrences, rank) for each different word of a page's title and text.
 
-    A word is a longest run of letters, marks and numbers, lower-cased afterwards.
     Rows without a title are not pages.
     """
-    words = F.concat(*[F.regexp_extract_all(text.or_empty(c), F.lit(r"([\p{L}\p{M}\p{N}]+)")) for c in ("title", "content")])
+    words = F.concat(words_of("title"), words_of("content"))
     found = pages.filter(F.col("title").isNotNull()).select("url", "rank", F.explode(words).alias("word"))
-    counted = found.groupBy(F.lower("word").alias("word"), "url", "rank").agg(F.count(F.lit(1)).alias("occurrences"))
+    counted = found.groupBy("word", "url", "rank").agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.select("word", "url", "occurrences", "rank")
 
 

@@ -65,6 +65,18 @@ words AS (
 SELECT lower(w.word) AS word, w.url, count(*) AS occurrences, any_value(r.rank) AS rank
 FROM words w LEFT JOIN r9 r ON r.url = w.url GROUP BY lower(w.word), w.url"""
 
+_WORDS = "list_transform(regexp_extract_all({}, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda w: lower(w))"
+
+WORD_SEARCH_SQL = f"""WITH {coded_crawl_ranks()},
+pages AS (SELECT c.url, {_WORDS.format('title')} || {_WORDS.format('content')} AS words, r.rank FROM clean c LEFT JOIN r9 r ON r.url = c.url),
+asked AS (SELECT DISTINCT request_id, {_WORDS.format('keyword')} AS words FROM lookup_request WHERE keyword IS NOT NULL),
+hits AS (
+  SELECT a.request_id, p.url, p.rank,
+         row_number() OVER (PARTITION BY request_id ORDER BY round(ln(p.rank) / 1e-9) DESC NULLS LAST, p.url) AS pos
+  FROM asked a JOIN pages p ON list_has_all(p.words, a.words)
+  WHERE len(a.words) > 0)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, url, rank FROM hits WHERE pos <= 10"""
+
 ENRICH_PAGES_SQL = f"""WITH {CLEAN_CTE}
 SELECT c.url, c.content, p.rank, p.keyword FROM clean c LEFT JOIN page_state p ON p.url = c.url"""
 

@@ -96,6 +96,15 @@ POSTINGS = T.StructType(
     ]
 )
 
+WORDS = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("occurrences", T.LongType()),
+        T.StructField("rank", T.DoubleType()),
+    ]
+)
+
 POSTING_ENTRY = T.StructType(
     [
         T.StructField("url", T.StringType()),

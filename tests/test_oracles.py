@@ -12,6 +12,7 @@ from crawlindex.operators import (
     index_sql,
     keywords_sql,
     rank_sql,
+    reports_sql,
 )
 from crawlindex.plans import indexing_sql
 from crawlindex.sources import cells_sql, tables_sql
@@ -78,6 +79,10 @@ RANKED_JOBS = [
     (jobs.keyword_search_prefix, indexing_sql.KEYWORD_SEARCH_PREFIX_SQL),
     (jobs.unanswered_lookups, indexing_sql.UNANSWERED_LOOKUPS_SQL),
     (jobs.word_index, indexing_sql.WORD_INDEX_SQL),
+    (jobs.word_search, indexing_sql.WORD_SEARCH_SQL),
+    (jobs.refetch_list, reports_sql.REFETCH_LIST_SQL),
+    (jobs.site_report, reports_sql.SITE_REPORT_SQL),
+    (jobs.unindexed_pages, reports_sql.UNINDEXED_PAGES_SQL),
     (jobs.refresh_index, indexing_sql.REFRESH_INDEX_SQL),
     (jobs.refresh_all, indexing_sql.REFRESH_ALL_SQL),
     (jobs.stale_postings, indexing_sql.STALE_POSTINGS_SQL),
