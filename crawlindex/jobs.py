@@ -141,6 +141,11 @@ def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
 # Link graph ----------------------------------------------------------------
 
 
+def _stored_links(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The cleaned pages' URLs and link columns, stored because they are read several times."""
+    return indexing.write_pages(_clean(spark, folder).select("url", *columns), session.scratch_dir(spark, "links"))
+
+
 def link_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges of the cleaned crawl with each source's out-degree."""
     return graph.link_graph_edges(_clean(spark, folder))
@@ -148,17 +153,17 @@ def link_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def stub_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets that are not cleaned pages, with their number of sources."""
-    return graph.stub_targets(_clean(spark, folder))
+    return graph.stub_targets(_stored_links(spark, folder, "out_degree", "outlinks"))
 
 
 def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the cleaned crawl's link graph."""
-    return graph.link_graph_summary(_clean(spark, folder))
+    return graph.link_graph_summary(_stored_links(spark, folder, "out_degree", "outlinks"))
 
 
 def inlink_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded inlinks that no edge backs, and edges no inlink records."""
-    return graph.inlink_audit(_clean(spark, folder))
+    return graph.inlink_audit(_stored_links(spark, folder, "out_degree", "outlinks", "inlinks"))
 
 
 # Ranking steps over the stored page table -----------------------------------
@@ -250,9 +255,8 @@ def top_ranked_pages(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def _keywords_written(spark, folder, style, out, name) -> DataFrame:
-    pages = _clean(spark, folder)
     table = PageTable(spark, _folders(spark, out, name).pages)
-    table.replace({"text": pages, "links": pages}, deal=True)
+    table.restart(_clean(spark, folder))
     table.upsert(keywords.extract_keywords(table.read("title", "inlinks"), style))
     return table.read("keyword").filter(F.col("keyword").isNotNull())
 
@@ -426,20 +430,13 @@ def word_search(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return search.word_search(asked, found.join(words.distinct(), "word", "left_semi"))
 
 
-def all_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl rows of both regions: newest exported versions and decoded cells."""
-    t = TableSet(folder)
-    exported = crawl_ops.latest_versions(_crawl(spark, folder)).drop("fetch_time")
-    decoded = cells.decode_crawl_cells(scans.scan_cells(spark, t.cells))
-    return exported.unionByName(decoded.select(*schemas.CRAWL_ROW.fieldNames()))
-
-
 def index_all_regions_coded(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
     """The coded index over the exported rows and the region held as cells."""
     folders = _folders(spark, out, "index-all-regions")
-    return indexing.crawl_rows_to_index(all_regions(spark, folder), CODED, folders)
+    decoded = indexing.write_pages(decode_crawl_cells(spark, folder), f"{folders.root}/decoded_cells")
+    return indexing.crawl_to_index(_crawl(spark, folder), CODED, folders, rows=decoded)
 
 
 # Storage cells -------------------------------------------------------------
@@ -470,7 +467,8 @@ def decode_page_cells(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_list(spark: SparkSession, folder: str) -> DataFrame:
     """Known URLs that are no pages yet, with link rank and last try, to plan the next crawl."""
     crawl = _crawl(spark, folder)
-    return graph.fetch_list(crawl, clean_ops.clean_pages(crawl), pagerank_coded(spark, folder))
+    table = indexing.ranked_pages(crawl, CODED)
+    return graph.fetch_list(crawl, table.read("outlinks"), table.read("rank"))
 
 
 def rebuild_inlinks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -546,8 +544,9 @@ def refresh_index(spark: SparkSession, folder: str, out: str | None = None) -> D
 def stale_postings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Postings of the stored table's index that the crawl's coded index no longer backs."""
     old = index.build_index(_page_state(spark, folder))
-    new = crawl_to_index_coded(spark, folder, out)
-    return merge.stale_postings(old, new, _clean(spark, folder))
+    folders = _folders(spark, out, "stale-postings")
+    new = indexing.crawl_to_index(_crawl(spark, folder), CODED, folders)
+    return merge.stale_postings(old, new, PageTable(spark, folders.pages).read("outlinks"))
 
 
 def refresh_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -49,14 +49,20 @@ def clean_rows(crawl_rows: DataFrame) -> DataFrame:
     return one_page_per_url(page_rows(crawl_rows))
 
 
-def clean_pages(crawl: DataFrame) -> DataFrame:
+def clean_pages(crawl: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Page table from the crawl export (versions and copies included).
 
+    ``rows`` are crawl rows of another region with other keys, one per key.
+
     Each URL's row is chosen first; then only fetched rows are joined to the
     choice.  The join and the removal of copies share one shuffle and sort, and
     columns that the caller does not use are never read.
     """
     key = [*crawl_ops.VERSION_KEY, "base_url"]
     fetched = crawl_ops.has_url(crawl_ops.filter_fetched(crawl.select(*schemas.CRAWL.fieldNames())))
-    chosen = fetched.join(crawl_ops.page_versions(crawl), key).dropDuplicates(key)
-    return page_rows(chosen).select(*PAGE_COLUMNS)
+    speaking = crawl_ops.page_versions(crawl, rows)
+    chosen = page_rows(fetched.join(speaking, key).dropDuplicates(key)).select(*PAGE_COLUMNS)
+    if rows is None:
+        return chosen
+    others = rows.join(speaking.where("fetch_time is null").select("row_key"), "row_key", "left_semi")
+    return chosen.union(page_rows(others).select(*PAGE_COLUMNS))

@@ -37,13 +37,16 @@ def latest_versions(crawl: DataFrame) -> DataFrame:
     return crawl.groupBy("row_key").agg(newest).select("row_key", "v.*")
 
 
-def page_versions(crawl: DataFrame) -> DataFrame:
+def page_versions(crawl: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """The (row_key, fetch_time, base_url) that speaks for each URL of the export.
 
     It is the smallest crawl key whose newest version was fetched and has that URL.
+    ``rows`` are crawl rows of another region, one per key; they have no fetch_time.
     Reads four narrow columns, so text is not moved to make the choice.
     """
     newest = latest_versions(crawl.select(*VERSION_KEY, "status", "base_url"))
+    if rows is not None:
+        newest = newest.union(rows.select("row_key", F.lit(None).cast("timestamp"), "status", "base_url"))
     smallest = F.min_by(F.struct(*VERSION_KEY), F.col("row_key")).alias("v")
     return has_url(filter_fetched(newest)).groupBy("base_url").agg(smallest).select("v.*", "base_url")
 

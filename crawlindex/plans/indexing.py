@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlindex import schemas, session
 from crawlindex.operators import clean, index, keywords, merge, rank
-from crawlindex.plans.pages import PageTable
+from crawlindex.plans.pages import GROUPS, PageTable
 from crawlindex.plans.profiles import CODED, Profile
 from crawlindex.sources import ordered, snapshots
 
@@ -83,10 +83,6 @@ class _Run:
         self.rounds.release()
         self.pages.release()
 
-    def store(self, pages: DataFrame, *groups: str, deal: bool = True) -> None:
-        """Fill the given column groups from one table of pages."""
-        self.pages.replace({g: pages for g in groups}, deal=deal)
-
     def mark(self, profile: Profile, keyword: bool = True) -> None:
         """Write ``profile``'s ranks, stubs included, and the keywords: new ones where there are any, if asked."""
         ranks = rank.run_rounds(self.pages.read("out_degree", "outlinks", "rank", bucketed=True), profile.rank_rule, self.rounds)
@@ -95,33 +91,25 @@ class _Run:
         else:
             marked = self.pages.read("keyword", bucketed=True)
         # Ranking has a row for every page.
-        self.store(ranks.select("url", "rank").join(marked.select("url", "keyword"), "url", "left"), "marks", deal=False)
+        self.pages.replace({"marks": ranks.select("url", "rank").join(marked.select("url", "keyword"), "url", "left")})
 
     def postings(self) -> DataFrame:
         return index.build_index(self.pages.read("content", "rank", "keyword"))
 
 
-def _index_clean_pages(pages: DataFrame, profile: Profile, folders: RunFolders) -> DataFrame:
-    with _Run(pages.sparkSession, folders) as run:
-        run.store(pages, "text", "links")
-        run.mark(profile)
-        return write_index(run.postings(), folders.index)
-
-
-def crawl_rows_to_index(
-    rows: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
-) -> DataFrame:
-    """Clean, rank, keyword and index crawl rows that hold one version per key."""
-    folders = folders or RunFolders.fresh(rows.sparkSession, f"index-{profile.name}")
-    return _index_clean_pages(clean.clean_rows(rows), profile, folders)
-
-
 def crawl_to_index(
-    crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None
+    crawl: DataFrame, profile: Profile = CODED, folders: RunFolders | None = None, rows: DataFrame | None = None
 ) -> DataFrame:
-    """Clean, rank, keyword and index a crawl export; returns the stored postings."""
-    folders = folders or RunFolders.fresh(crawl.sparkSession, f"index-{profile.name}")
-    return _index_clean_pages(clean.clean_pages(crawl), profile, folders)
+    """Clean, rank, keyword and index a crawl export; returns the stored postings.
+
+    ``rows`` are crawl rows of another region, one per crawl key.
+    """
+    spark = crawl.sparkSession
+    folders = folders or RunFolders.fresh(spark, f"index-{profile.name}")
+    with _Run(spark, folders) as run:
+        run.pages.restart(clean.clean_pages(crawl, rows))
+        run.mark(profile)
+        return write_index(run.postings(), folders.index)
 
 
 def ranked_pages(
@@ -131,7 +119,7 @@ def ranked_pages(
     spark = crawl.sparkSession
     folders = folders or RunFolders.fresh(spark, f"rank-{profile.name}")
     with _Run(spark, folders) as run:
-        run.store(clean.clean_pages(crawl), "text", "links")
+        run.pages.restart(clean.clean_pages(crawl))
         run.mark(profile, keyword=False)
     return PageTable(spark, folders.pages)
 
@@ -140,7 +128,7 @@ def rank_page_table(pages: DataFrame, rule: rank.RankRule, folders: RunFolders)
     """Continue ranking a page table from its ranks; the stored result."""
     spark = pages.sparkSession
     with _Run(spark, folders) as run:
-        run.store(pages, "text", "links", "marks")
+        run.pages.replace(dict.fromkeys(GROUPS, pages), deal=True)
         run.mark(Profile("custom", rule, "coded", ""), keyword=False)
     return PageTable(spark, folders.pages)
 
@@ -162,6 +150,6 @@ def refresh_all(
     folders = folders or RunFolders.fresh(spark, f"refresh-{profile.name}")
     with _Run(spark, folders) as run:
         # A join by URL has dealt the merged pages to their parts already.
-        run.store(merge.merge_pages(old_pages, clean.clean_pages(crawl)), "text", "links", "marks", deal=False)
+        run.pages.replace(dict.fromkeys(GROUPS, merge.merge_pages(old_pages, clean.clean_pages(crawl))))
         run.mark(profile)
         return write_index(merge.merge_index(index.build_index(old_pages), run.postings()), folders.index)

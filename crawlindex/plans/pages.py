@@ -33,6 +33,10 @@ class PageTable(PartedTable):
             table.replace({group: pages for group in GROUPS}, deal=True)
         return table
 
+    def restart(self, pages: DataFrame) -> None:
+        """Hold exactly these cleaned pages, not ranked and without keywords."""
+        self.replace({"text": pages, "links": pages}, clear=["marks"], deal=True)
+
     def upsert(self, updates: DataFrame) -> None:
         """Set the columns of ``updates`` by URL; see ``merge.upsert_columns``.
 

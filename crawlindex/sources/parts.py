@@ -120,14 +120,25 @@ class PartedTable:
         return table.withColumns({c: F.lit(None).cast(self.schema[c].dataType) for c in missing}).select(*self.keys, *wanted)
 
     def replace(
-        self, tables: Mapping[str, DataFrame], parts: Collection[int] | None = None, *, version: int | None = None, deal: bool = False
+        self,
+        tables: Mapping[str, DataFrame],
+        parts: Collection[int] | None = None,
+        *,
+        clear: Collection[str] = (),
+        version: int | None = None,
+        deal: bool = False,
     ) -> None:
         """Replace ``parts`` (default: all) of the given groups; everything else stays where it is.
 
-        Each DataFrame holds all rows that the parts shall have.  ``deal`` moves rows to
+        Each DataFrame holds all rows that the parts shall have.  Groups in ``clear`` lose
+        all their rows.  ``deal`` moves rows to
         their part first; leave it out if a join or aggregation by key did so already.
         """
-        manifest = [r for r in self._manifest(version) if r.column_group not in tables or (parts is not None and r.part not in parts)]
+        manifest = [
+            r
+            for r in self._manifest(version)
+            if r.column_group not in clear and (r.column_group not in tables or (parts is not None and r.part not in parts))
+        ]
         written = []
         for group, df in tables.items():
             if parts is not None and not parts:
