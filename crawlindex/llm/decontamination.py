@@ -30,8 +30,9 @@ _MIN_PLAIN = 4
 _MAX_SHIFT = 8
 #: Units that may follow a number.
 UNITS = (
-    "mm|cm|m|km|in|ft|mi|miles?|inches|feet|met(?:er|re)s?|mg|g|kg|lbs?|oz|grams?|pounds?|ml|l|lit(?:er|re)s?|"
-    "ms|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|years?|°?c|°?f|kmh|mph|usd|eur|dollars?|euros?|cents?|%"
+    "mm|cm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|foot|feet|yards?|(?:milli|centi|kilo)?met(?:er|re)s?|"
+    "mg|g|kg|t|lbs?|oz|(?:milli|kilo)?grams?|pounds?|ounces?|tons?|tonnes?|ml|cl|l|(?:milli|centi)?lit(?:er|re)s?|gallons?|"
+    "ms|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|years?|°?c|°?f|kmh|mph|usd|eur|dollars?|euros?|cents?|percent|%"
 )
 _NUMBER, _NAME, _UNIT = "\ue000", "\ue001", "\ue002"
 #: Stands before a word that may be a name.
@@ -40,8 +41,8 @@ _SLOT = re.compile(
     # All alternatives begin with one of these; the look ahead skips other characters fast.
     r"(?=[\dA-ZÀ-ÖØ-Þ])(?:"
     rf"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>(?i:{UNITS}))(?!\w))?"
-    # A name: capitalised, and not at the start of a sentence or line.
-    r"|(?<=[^\s.!?:\"'*#>-][ ])(?P<name>[A-ZÀ-ÖØ-Þ][^\W\d_]*)"
+    # A name: capitalised words, the first not at the start of a sentence or line.
+    r"|(?<=[^\s.!?:\"'*#>-][ ])(?P<name>[A-ZÀ-ÖØ-Þ][^\W\d_]*(?: [A-ZÀ-ÖØ-Þ][^\W\d_]*)*)"
     # Any other capitalised word.
     r"|(?<![^\W\d_])(?P<first>[A-ZÀ-ÖØ-Þ][^\W\d_]*))"
 )

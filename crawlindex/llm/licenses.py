@@ -2,9 +2,9 @@
 
 Templates are cut into word bigrams with their positions.  Every bigram of every
 document joins them by hash; a hit votes for the diagonal, the difference of the
-two positions.  Neighbouring diagonals are merged, so a few inserted or missing
-words do not break a match, and a merged span counts if enough of the template
-lies in it.
+two positions.  Diagonals that lie within a few words of each other are merged, so a few
+inserted or missing words do not break a match.  A merged span is hardly longer than the
+template and holds its words in order, and it counts if enough of the template lies in it.
 """
 
 from __future__ import annotations
@@ -78,14 +78,14 @@ def _template_grams(spark: SparkSession, templates: dict[str, str], exact: bool,
     return table.select("label", "exact", "notice", "place", "grams", F.xxhash64("first", "second").alias("gram"))
 
 
-def find_licenses(docs: DataFrame, *, min_share: float = 0.6, max_shift: int = 3) -> DataFrame:
+def find_licenses(docs: DataFrame, *, min_share: float = 0.6, max_shift: int = 4) -> DataFrame:
     """Licence labels of every document, with the spans that support them.
 
     Returns ``doc_id, n_words, n_phrases, first_word, last_word, phrase_labels,
     labels, score, spans``.  Phrases and notices must stand word for word;
     only phrases are counted and placed.  Template labels
-    need ``min_share`` of the template's bigrams on diagonals that are at most
-    ``max_shift`` apart; ``score`` is the best such share, 1 for a phrase or notice and 0
+    need ``min_share`` of the template's bigrams within ``max_shift`` diagonals: no more words
+    may be inserted or missing in all.  ``score`` is the best such share, 1 for a phrase or notice and 0
     without a match.  A null text is empty and has no words.  Rows repeated with
     one ``doc_id`` return a row each; other columns are not read.
     """
@@ -114,22 +114,19 @@ def find_licenses(docs: DataFrame, *, min_share: float = 0.6, max_shift: int = 3
         F.count("place").alias("hits"),
         F.collect_set("place").alias("places"),
     )
+    # All diagonals from each one on that are close enough; phrases and notices stand on one.
     along = Window.partitionBy("row", "label", "exact").orderBy("diagonal")
-    fresh = F.col("diagonal") - F.lag("diagonal").over(along) > max_shift
-    merged = (
-        votes.withColumn("run", F.when(F.col("exact"), F.col("diagonal")).otherwise(F.sum(F.coalesce(fresh, F.lit(False)).cast("int")).over(along)))
-        .groupBy("doc_id", "row", "label", "exact", "notice", "grams", "run")
-        .agg(
-            F.max("n_words").alias("n_words"),
-            F.min("diagonal").alias("start"),
-            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("grams")).alias("share"),
-        )
-    )
+    near = F.flatten(F.collect_list("places").over(along.rangeBetween(0, max_shift)))
+    places = F.array_distinct(F.when(F.col("exact"), F.col("places")).otherwise(near))
+    spans = votes.withColumn("share", F.size(places) / F.col("grams")).withColumnRenamed("diagonal", "start")
+    # Of overlapping spans the best one counts.
+    around = Window.partitionBy("row", "label", "exact").orderBy("start").rangeBetween(-max_shift, max_shift)
+    merged = spans.withColumn("best", F.col("exact") | (F.col("share") == F.max("share").over(around)))
     whole = F.col("exact") & (F.col("share") == 1)
     longest = F.max(F.when(whole & F.col("notice"), F.col("grams"))).over(Window.partitionBy("row", "start"))
     merged = merged.withColumn("longest", longest)
     phrase = whole & ~F.col("notice")
-    found = phrase | (whole & F.col("notice") & (F.col("grams") == F.col("longest"))) | (~F.col("exact") & (F.col("share") >= min_share))
+    found = phrase | (whole & F.col("notice") & (F.col("grams") == F.col("longest"))) | (~F.col("exact") & F.col("best") & (F.col("share") >= min_share))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return merged.groupBy("doc_id", "row").agg(
         F.max("n_words").alias("n_words"),

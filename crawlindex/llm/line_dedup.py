@@ -57,14 +57,17 @@ def _digests(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    mixed = (keys ^ np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+    """A slot from both halves of each digest, so that digests that share one still part at some level."""
+    first, second = keys.T
+    mixed = (first ^ np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= (second + np.uint64(level)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0x94D049BB133111EB)
     return (mixed ^ (mixed >> np.uint64(29))) % np.uint64(size)
 
 
 def build_hash(keys: np.ndarray) -> list[np.ndarray]:
-    """Bit arrays of a minimal perfect hash over distinct 64-bit keys.
+    """Bit arrays of a minimal perfect hash over distinct 128-bit keys ``[key, half]``.
 
     A key takes the first level where no other remaining key shares its slot.
     """
@@ -92,8 +95,12 @@ def look_up(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _pairs(table: pa.Table) -> np.ndarray:
+    return np.stack([table[n].to_numpy() for n in ("key", "print")], axis=1).view(np.uint64)
+
+
 def _build_shard(table: pa.Table) -> pa.Table:
-    keys = table["key"].to_numpy().view(np.uint64)
+    keys = _pairs(table)
     levels = build_hash(keys)
     order = np.argsort(look_up(levels, keys))
     arrays = {n: table[n].to_numpy()[order].tobytes() for n in ("print", "documents", "keeper")}
@@ -117,7 +124,7 @@ def _probe(min_docs: int):
         prints, documents, keeper = (
             np.frombuffer(row[n], np.int64) for n in ("print", "documents", "keeper")
         )
-        at = look_up(levels, lines["key"].to_numpy().view(np.uint64))
+        at = look_up(levels, _pairs(lines))
         doc = lines["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
         drop = (at >= 0) & (prints[at] == lines["print"].to_numpy())
         drop &= (documents[at] >= min_docs) & (keeper[at] != doc)
@@ -139,7 +146,6 @@ def repeated_lines(docs: DataFrame, *, min_chars: int, min_docs: int) -> DataFra
     shards = counted.count() // SHARD_KEYS + 1
     salts = lines.count() // (shards * TASK_PROBES) + 1
     index = stored(
-        # One key may have two prints; the rarer digest pairs of a key go to a further shard.
         counted.withColumn("shard", F.pmod(F.col("key"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(
@@ -159,8 +165,8 @@ def repeated_lines(docs: DataFrame, *, min_chars: int, min_docs: int) -> DataFra
     )
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
+def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5, counts: bool = True) -> DataFrame:
+    """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and ``n_dropped`` if ``counts``.
 
     A line's key is the line without outer ASCII blanks and with A-Z lower-cased.
     Keys of at least ``min_chars`` code points found in at least ``min_docs`` rows
@@ -168,9 +174,10 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int =
     rarer keys, every line stays.  A null or empty text is one empty line and
     becomes ``''``.  Repeated rows count as documents each and are treated alike;
     a null ``doc_id`` counts as the smallest.  Input columns named ``n_lines`` or
-    ``n_dropped`` are replaced; all others are kept.
+    ``n_dropped`` are replaced if ``counts``; all others are kept, but for the names
+    ``_lost`` and ``_lost_for``.
     """
-    docs = without(docs, "n_lines", "n_dropped", "_lost", "_lost_for")
+    docs = without(docs, "_lost", "_lost_for", *(["n_lines", "n_dropped"] if counts else []))
     lost = (
         repeated_lines(docs, min_chars=min_chars, min_docs=min_docs)
         .groupBy(F.col("doc_id").alias("_lost_for"))
@@ -193,16 +200,17 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int =
                 n_dropped.append(len(lines) - len(kept))
             columns = batch.columns[: len(names)]
             columns[text_at] = pa.array(texts, pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
-                [*names, "n_lines", "n_dropped"],
-            )
+            if counts:
+                columns += [pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     joined = docs.withColumn("text", F.col("text").cast("binary")).join(
         lost, F.col("doc_id").eqNullSafe(F.col("_lost_for")), "left"
     )
     raw = joined.select(*[F.col(f"`{c}`") for c in names], "_lost")
-    schema = raw.drop("_lost").schema.add("n_lines", "long").add("n_dropped", "long")
+    schema = raw.drop("_lost").schema
+    if counts:
+        schema = schema.add("n_lines", "long").add("n_dropped", "long")
     return raw.mapInArrow(cut, schema).withColumn("text", F.col("text").cast("string"))
 
 

@@ -28,14 +28,14 @@ _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 def _tokenised(docs: DataFrame, tokenizer_json: str, window: int, end_id: int) -> DataFrame:
-    """Each document's whole windows as checksums and its remaining ids, with a routing hash.
+    """Each document's whole windows as checksums and its remaining ids, with a route.
 
-    The routing hash is the least hash of a document's tokens, so that texts with
-    the same words tend to meet in one shard.
+    Texts with the same rare tokens have like routes, and so tend to meet in one shard.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TokenIds(tokenizer_json)
+        order = _token_order(tokenizer.size)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             sizes, sums, rests, routes = [], [], [], []
@@ -46,7 +46,7 @@ def _tokenised(docs: DataFrame, tokenizer_json: str, window: int, end_id: int) -
                 sums.append([zlib.crc32(ids[i : i + 4 * window]) for i in range(0, whole, 4 * window)])
                 rest = np.frombuffer(ids[whole:], "<u4")
                 rests.append(ids[whole:])
-                routes.append(int((rest * np.uint32(2654435761)).min()) if len(rest) else 0)
+                routes.append(_route(rest, order))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -63,6 +63,28 @@ def _tokenised(docs: DataFrame, tokenizer_json: str, window: int, end_id: int) -
     )
 
 
+def _token_order(size: int) -> np.ndarray:
+    """A random order of tokens in which rare ones tend to come first.
+
+    A vocabulary lists its tokens from frequent to rare, so their number stands for rarity.
+    """
+    chance = np.random.default_rng(0).random(size)
+    rarity = np.log(np.maximum(np.arange(size), 300) / 299)
+    order = np.empty(size, np.int64)
+    order[np.argsort(-np.log(chance) / rarity)] = np.arange(size)
+    return order
+
+
+def _route(ids: np.ndarray, order: np.ndarray) -> int:
+    """The first three tokens of a text in that order, as one number."""
+    places, route = order[ids], 0
+    for _ in range(3):
+        first = int(places.min()) if len(places) else 0
+        route = route << 21 | first
+        places = places[places > first]
+    return route
+
+
 def _document_counts(rests: DataFrame) -> dict[int, int]:
     """In how many documents each token occurs; at most one entry per vocabulary entry."""
 

@@ -156,18 +156,31 @@ def _marked(rows: pa.RecordBatch, outermost: bool) -> pa.RecordBatch:
     return rows.append_column("outermost", pa.array(np.full(rows.num_rows, outermost)))
 
 
+def _listed(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """The rows whose key is in ``keys``, which tells each key's ``copies`` among ``total`` rows.
+
+    Fewer than a thousand keys have over a thousandth of all rows each.  These are sent
+    to the rows; only rows of rarer keys are sent to their key.
+    """
+    frequent = F.col("copies") > total / 1000
+    marked = rows.join(F.broadcast(keys.where(frequent).select(*on, F.lit(True).alias("frequent"))), on, "left")
+    rare = marked.where("frequent is null").join(keys.where(~frequent), on, "left_semi")
+    return marked.where("frequent").union(rare).select(*rows.columns)
+
+
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """``(doc, version, start, last)``: first and last start of strings that occur elsewhere too."""
     every = stored(_all_runs(texts, length), "runs")
-    # Most keys occur once and end here.  Stored, so that the join can split a frequent key.
-    often = stored(every.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
-    runs = stored(every.join(often, "key", "left_semi"), "repeated-runs")
+    total = every.count()
+    # Most keys occur once and end here.
+    often = stored(every.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-keys")
+    runs = stored(_listed(every, often, ["key"], total), "repeated-runs")
     groups = stored(
         runs.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "version", "start", "starts")).alias("one")),
         "run-groups",
     )
     several = groups.groupBy("key").count().where("count > 1").select("key")
-    whole = runs.join(groups.where("copies > 1").select("key", "digest"), ["key", "digest"]).select(
+    whole = _listed(runs, groups.where("copies > 1"), ["key", "digest"], total).select(
         "doc", "version", "start", (F.col("start") + F.col("starts") - 1).alias("last")
     )
     asked = (

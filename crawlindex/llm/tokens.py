@@ -14,6 +14,8 @@ _WORDS = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s
 _WORDS_EXACT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters that the two patterns may class differently.
 _UNUSUAL = re.compile(r"[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0558-\u1fff\u2070-\U0010ffff]")
+#: Runs of blanks that the faster library can't hold.
+_LONG_RUN = re.compile(r"\s{50000}")
 _CACHED_WORDS = 500_000
 
 
@@ -29,6 +31,7 @@ class TokenIds:
         self._whole = Tokenizer.from_str(tokenizer_json)
         self._added = [t["content"] for t in model.get("added_tokens", [])]
         vocabulary = model["model"]["vocab"]
+        self.size = 1 + max([*vocabulary.values(), *(t["id"] for t in model.get("added_tokens", []))])
         size = 256 + len(model["model"]["merges"])
         byte_of = _byte_of()
         ranks = {bytes(map(byte_of.__getitem__, w)): i for w, i in vocabulary.items() if i < size}
@@ -38,7 +41,7 @@ class TokenIds:
         self._cache: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if any(x in text for x in self._added):
+        if any(x in text for x in self._added) or (len(text) >= 50_000 and _LONG_RUN.search(text)):
             return array.array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
         if _UNUSUAL.search(text):
             return array.array("I", self._words.encode_ordinary(text)).tobytes()

@@ -44,14 +44,14 @@ class ToxicityModel:
         hits = [(i, known[w]) for i, w in enumerate(words) if w in known]
         return maximal_segments(hits, self.rest), len(words)
 
-    def surprise(self, text: str) -> float:
+    def surprise(self, found: list[tuple[int, int, float]], n_words: int) -> float:
         """How far the passages' sums exceed what a clean text of this length has by chance."""
-        found, n_words = self.passages(text)
         chance = math.log(n_words + 1)
         return sum(max(0.0, self.decay * total - chance) for _, _, total in found)
 
-    def score(self, text: str) -> float:
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.intercept + self.slope * self.surprise(text)))))
+    def score(self, found: list[tuple[int, int, float]], n_words: int) -> float:
+        """The probability that a text with these passages is toxic."""
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.intercept + self.slope * self.surprise(found, n_words)))))
 
 
 def maximal_segments(hits: list[tuple[int, float]], rest: float) -> list[tuple[int, int, float]]:
@@ -105,7 +105,6 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_rows: int = 20_000,
-    max_words: int = 50_000,
     prior: float = 1.0,
     min_z: float = 3.0,
     rest: float = -0.2,
@@ -114,9 +113,8 @@ def train_toxicity(
 
     ``labels(doc_id, toxic)`` without a 0 or 1 are ignored, and equal texts count
     once.  ``prior`` is each word's Dirichlet mass.  Words get a weight if
-    their log-odds differ from 0 by ``min_z`` standard errors; the ``max_words``
-    surest are kept.  Without labels of both
-    kinds no word has a weight and every text scores the toxic share.
+    their log-odds differ from 0 by ``min_z`` standard errors.  Labels of one kind
+    alone tell nothing apart: then no word has a weight, and every text scores nearly 0.
     """
     chosen = (
         labels.where("toxic in (0, 1) and doc_id is not null")
@@ -139,19 +137,20 @@ def train_toxicity(
     kept = (
         words.select("word", "clean", weight.alias("weight"), (weight / error).alias("z"))
         .where(F.abs("z") >= min_z)
-        .orderBy(F.abs("z").desc(), "word")
-        .limit(max_words)
-        .collect()
+        .orderBy("word")
+        .collect()  # words of at most max_rows documents
         if clean and toxic
         else []
     )
+    if not (clean and toxic):
+        return ToxicityModel({}, rest, 1.0, -10.0, 0.0)
     weights = {r["word"]: r["weight"] for r in kept}
     decay = _decay([(r["weight"], (r["clean"] + 0.5) / clean) for r in kept], rest) if kept else 1.0
     model = ToxicityModel(weights, rest, decay, 0.0, 1.0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.surprise(x.as_py().decode("utf-8", "replace")) for x in batch.column(0)]
+            found = [model.surprise(*model.passages(x.as_py().decode("utf-8", "replace"))) for x in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], ["x", "toxic"])
 
     seen = labelled.select("data", "toxic").mapInArrow(measure, "x double, toxic int").toPandas()
@@ -203,9 +202,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             scores, passages = [], []
             for value in batch.column(text_at):
-                text = (value.as_py() or b"").decode("utf-8", "replace")
-                scores.append(model.score(text))
-                passages.append([dict(zip(("first", "end", "sum"), p)) for p in model.passages(text)[0]])
+                found, n_words = model.passages((value.as_py() or b"").decode("utf-8", "replace"))
+                scores.append(model.score(found, n_words))
+                passages.append([dict(zip(("first", "end", "sum"), p)) for p in found])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores, pa.float64()), pa.array(passages, kind)],
                 [*names, "toxicity", "toxic_passages"],
@@ -220,6 +219,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return out.withColumn("text", F.col("text").cast("string"))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, *, limit: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` that score less than ``limit``, with all their columns as they are."""
+    text_at = [n.lower() for n in docs.columns].index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(x.as_py() or b"").decode("utf-8", "replace") for x in batch.column(text_at)]
+            yield batch.filter(pa.array([model.score(*model.passages(x)) < limit for x in texts], pa.bool_()))
+
+    raw = docs.withColumn("text", F.col("text").cast("binary"))
+    return raw.mapInArrow(keep, raw.schema).withColumn("text", F.col("text").cast("string"))
+
+
 def toxicity_scores(spark, folder: str) -> DataFrame:
     """Score every document with a model that never saw a quarter of the labels."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -39,6 +39,19 @@ def test_finds_new_names_that_begin_sentences(spark):
     assert found[1, 0].cover == 1 and found[1, 0].at_word == 40
 
 
+def test_finds_longer_names_and_written_out_units(spark):
+    item = (
+        "A truck with 40 kg of apples drives 120 km from Lisbon to New York before it has to stop, and then another"
+        " 35 km to the market in New York where all of the 40 kg are sold."
+    )
+    texts = [
+        item.replace("New York", "Boston"),
+        item.replace("km", "kilometers").replace("kg", "kilograms"),
+    ]
+    found = leaks(spark, texts, [item])
+    assert found[0, 0].cover == found[1, 0].cover == 1
+
+
 def test_inserted_and_missing_words_do_not_split_a_match(spark):
     words = prose(7, 38).split()
     inserted, missing = [*words[:19], "indeed", *words[19:]], words[:19] + words[20:]

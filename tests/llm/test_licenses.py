@@ -1,7 +1,8 @@
+import random
 import re
 
 from crawlindex.llm import licenses
-from tests.llm.rows import DOCUMENTS, documents
+from tests.llm.rows import DOCUMENTS, documents, prose
 
 
 def plain_scan(text):
@@ -35,6 +36,21 @@ def test_templates_survive_small_edits(spark):
     assert (by_doc[2].labels, by_doc[2].score) == ("", 0.0)
 
 
+def test_scattered_words_are_no_licence(spark):
+    rng = random.Random(4)
+    texts = []
+    for text in licenses.TEMPLATES.values():
+        words = text.split()
+        for gap in (1, 3):
+            pairs = [" ".join(words[i : i + 2]) for i in range(len(words) - 1)]
+            rng.shuffle(pairs)
+            texts.append(" ".join(f"{p} {prose(rng.randrange(10**6), gap)}" for p in pairs))
+            in_order = [f"{w} {v} {prose(rng.randrange(10**6), gap)}" for w, v in zip(words[::2], words[1::2])]
+            texts.append(" ".join(in_order))
+    found = licenses.find_licenses(documents(spark, texts)).collect()
+    assert {r.labels for r in found} <= {"", "apache", "mit", "gpl"}  # phrases need two or three words only
+
+
 def test_licence_lines_get_their_labels(spark):
     lines = {
         "This work is licensed under the GNU General Public License, version 3.": "gpl",

@@ -26,6 +26,24 @@ def test_ids_equal_the_library(tokenizer_json):
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + " é", "x" * 200_000])
+def test_very_long_runs(tokenizer_json, text):
+    want = Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(TokenIds(tokenizer_json).encode(text), "<u4").tolist() == want
+
+
+def test_texts_with_rare_tokens_in_common_have_like_routes():
+    rng = np.random.default_rng(2)
+    order = packing._token_order(50_000)
+    common = lambda: rng.integers(300, 900, 200)
+    topics = rng.integers(900, 50_000, (50, 40))
+    routes = [(packing._route(np.concatenate([common(), t]), order) >> 42, n) for n, t in enumerate(topics) for _ in range(4)]
+    assert len({r for r, _ in routes}) > 35
+    together = [len({r for r, m in routes if m == n}) for n in range(50)]
+    assert np.mean(together) < 1.7
+    assert packing._route(np.zeros(0, np.int64), order) == 0
+
+
 @pytest.mark.parametrize("window", [64, 2048])
 def test_every_id_lies_in_one_piece_and_windows_have_no_gaps(spark, tokenizer_json, window):
     texts = [*ODD, None, prose(2, 9000), *(prose(i % 40, 5 + i) for i in range(120))]

@@ -32,6 +32,16 @@ def test_removal_matches_counting_all_strings(spark, length):
     assert got == plain_removal(texts, length)
 
 
+def test_removal_at_the_usual_length(spark):
+    shared, page = prose(1, 400), prose(2, 150)
+    texts = [f"{prose(10 + i, 40)} {shared[37 * i : 37 * i + 380 + 15 * i]} {prose(90 + i, 60)}" for i in range(12)]
+    texts += [page] * 60 + [page + "x", "x" + page[1:], shared[:399], "z" * 900, None, ""]  # one passage fills most rows
+    found = passages.drop_repeated_passages(documents(spark, texts)).collect()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in found}
+    assert got == plain_removal(texts, 400)
+    assert 0 < sum(bool(r.n_removed) for r in found if r.doc_id < 12) < 12
+
+
 def test_repeated_and_null_ids(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(1, text), (1, text), (2, other), (2, prose(3, 100)), (None, prose(4, 100)), (None, other)]

@@ -36,6 +36,13 @@ def test_held_out_documents_are_told_apart(spark):
     assert [(p.first, p.end) for p in scored[250].toxic_passages] == [(60, 64)]
 
 
+def test_labels_of_one_kind_tell_nothing(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(20)])
+    for toxic in (0, 1):
+        model = toxicity.train_toxicity(docs, spark.createDataFrame([(i, toxic) for i in range(9)], "doc_id long, toxic int"))
+        assert all(r.toxicity < 0.01 for r in toxicity.score_toxicity(docs, model).collect())
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (None, "x " * 50_000, "c")], "doc_id long, text string, toxicity string")
     model = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
