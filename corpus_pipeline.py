@@ -1,4 +1,11 @@
-"""Clean a document table for training: each stage works on what the one before it kept."""
+"""Clean a document table for training: each stage works on what the one before it kept.
+
+The stages read ``doc_id`` and ``text`` and hand on all other columns as they are, whatever
+their names.  A null text is empty: it is not toxic, line dedup makes it ``''``, and texts
+without words are near duplicates of each other.  Rows with a null ``doc_id`` are never
+dropped as duplicates or leaks.  Labels of one kind alone reject nothing, and an empty
+table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +16,7 @@ from crawlindex.llm.line_dedup import drop_repeated_lines
 from crawlindex.llm.packing import pack_with_vocabulary
 from crawlindex.llm.simhash import keep_one_of_each_group
 from crawlindex.llm.tables import stored
-from crawlindex.llm.toxicity import score_toxicity, train_toxicity
+from crawlindex.llm.toxicity import drop_toxic, train_toxicity
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -17,13 +24,12 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     model = train_toxicity(
         spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
     )
-    scored = score_toxicity(docs, model)
-    return scored.where("toxicity < 0.3").select(*[f"`{c}`" for c in docs.columns])
+    return drop_toxic(docs, model, limit=0.3)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines of 40 characters or more that 5 documents or more repeat."""
-    return drop_repeated_lines(docs, min_chars=40, min_docs=5).select(*[f"`{c}`" for c in docs.columns])
+    return drop_repeated_lines(docs, min_chars=40, min_docs=5, counts=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
