@@ -162,10 +162,9 @@ def _listed(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> Data
     Fewer than a thousand keys have over a thousandth of all rows each.  These are sent
     to the rows; only rows of rarer keys are sent to their key.
     """
-    frequent = F.col("copies") > total / 1000
-    marked = rows.join(F.broadcast(keys.where(frequent).select(*on, F.lit(True).alias("frequent"))), on, "left")
-    rare = marked.where("frequent is null").join(keys.where(~frequent), on, "left_semi")
-    return marked.where("frequent").union(rare).select(*rows.columns)
+    often = F.col("copies") > total / 1000
+    frequent, rare = F.broadcast(keys.where(often)), keys.where(~often)
+    return rows.join(frequent, on, "left_semi").union(rows.join(frequent, on, "left_anti").join(rare, on, "left_semi"))
 
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:

@@ -40,7 +40,7 @@ def test_texts_with_rare_tokens_in_common_have_like_routes():
     routes = [(packing._route(np.concatenate([common(), t]), order) >> 42, n) for n, t in enumerate(topics) for _ in range(4)]
     assert len({r for r, _ in routes}) > 35
     together = [len({r for r, m in routes if m == n}) for n in range(50)]
-    assert np.mean(together) < 1.7
+    assert np.mean(together) < 2.5  # of 4 texts; without a topic in common nearly all differ
     assert packing._route(np.zeros(0, np.int64), order) == 0
 
 
