@@ -7,6 +7,7 @@ such words are read both ways.
 Windows that line up with one item, give or take some inserted or missing words,
 must cover enough of it, and their slots must be consistent: each value of the item stands for one value of the document
 throughout, as in a question that was given new numbers.
+Items too short for a template window are sought as they stand.
 """
 
 from __future__ import annotations
@@ -47,12 +48,16 @@ _SLOT = re.compile(
     r"|(?<![^\W\d_])(?P<first>[A-ZÀ-ÖØ-Þ][^\W\d_]*))"
 )
 _WORD = re.compile("\ue003?[^\\W\\d_]+|[\ue000-\ue002]")
+#: The same for texts compared word for word, where numbers are words.
+_ANY_WORD = re.compile(r"[^\W_]+")
 _FILTER_BITS = 22
+#: Characters hashed together; bounds what a task holds.
+_GROUP_CHARS = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _marked_template(text: str) -> tuple[list[str], list[str]]:
-    """As ``template``, with a mark before each word that may be a name."""
+def _marked_text(text: str) -> tuple[str, list[str]]:
+    """The lower-cased text with placeholders and marks, and the placeholders' values in order."""
     values: list[str] = []
 
     def replace(match: re.Match) -> str:
@@ -69,13 +74,13 @@ def _marked_template(text: str) -> tuple[list[str], list[str]]:
 
     for mark in (_NUMBER, _NAME, _UNIT, _MAYBE):
         text = text.replace(mark, " ")
-    return _WORD.findall(_SLOT.sub(replace, text).lower()), values
+    return _SLOT.sub(replace, text).lower(), values
 
 
 def template(text: str) -> tuple[list[str], list[str]]:
     """The text's words with placeholders, and the values of these in order."""
-    words, values = _marked_template(text)
-    return [w.removeprefix(_MAYBE) for w in words], values
+    marked, values = _marked_text(text)
+    return [w.removeprefix(_MAYBE) for w in _WORD.findall(marked)], values
 
 
 #: Bits of a word's code that tell whether it is a placeholder and whether it may be a name.
@@ -87,33 +92,70 @@ def _code(word: str) -> int:
     return code | _IS_SLOT * (word in (_NUMBER, _NAME, _UNIT)) | _IS_MAYBE * (word[0] == _MAYBE)
 
 
-def _window_hashes(words: list[str], cache: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes for each window of marked words; 0 where too few of them are plain.
+class WordCodes(dict):
+    """Codes of a text's words, remembered by the pieces between blanks.
+
+    Most pieces hold one word and map to its code; others map to 0, and ``several``
+    has the codes of their words.
+    """
+
+    def __init__(self, words: re.Pattern):
+        super().__init__()
+        self._words = words
+        self.several: dict[str, list[int]] = {}
+
+    def __missing__(self, piece: str) -> int:
+        codes = [_code(word) for word in self._words.findall(piece)]
+        if len(codes) != 1:
+            self.several[piece] = codes
+        self[piece] = code = codes[0] if len(codes) == 1 else 0
+        return code
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(self) > 500_000:
+            self.clear()
+            self.several.clear()
+        pieces = text.split()
+        codes = np.fromiter(map(self.__getitem__, pieces), np.uint64, len(pieces))
+        other = codes == 0
+        if not other.any():
+            return codes
+        inside = [self.several[pieces[i]] for i in np.flatnonzero(other).tolist()]
+        times = np.ones(len(codes), np.int64)
+        times[other] = [len(x) for x in inside]
+        codes = np.repeat(codes, times)
+        codes[codes == 0] = np.array([x for some in inside for x in some], np.uint64)
+        return codes
+
+
+def _rolling(codes: np.ndarray, window: int) -> np.ndarray:
+    """A hash for each ``window`` neighbouring codes."""
+    size = max(0, len(codes) - window + 1)
+    hashes = codes[:size].copy()
+    for i in range(1, window):
+        hashes *= _STEP
+        hashes += codes[i : i + size]
+    return hashes
+
+
+def _window_hashes(codes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes for each window of words; 0 where too few are plain or two texts meet.
 
     The second takes the marked words for names, and is 0 in windows without any.
     """
-    if len(words) < WINDOW:
+    if len(codes) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    if len(cache) > 500_000:
-        cache.clear()
-    for word in set(words).difference(cache):
-        # Marks and placeholders sort behind nearly all words, which need no more than a hash.
-        cache[word] = _code(word) if word >= _NUMBER else xxhash.xxh64_intdigest(word.encode()) >> 2 | 1
-    codes = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
     maybe = codes & np.uint64(_IS_MAYBE) != 0
-    codes &= np.uint64(~_IS_MAYBE & 2**64 - 1)
-    size = len(words) - WINDOW + 1
+    codes = codes & np.uint64(~_IS_MAYBE & 2**64 - 1)
+    across = text_of[: 1 - WINDOW] != text_of[WINDOW - 1 :]
 
     def in_window(flags: np.ndarray) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(flags)])
         return sums[WINDOW:] - sums[:-WINDOW]
 
     def hashed(codes: np.ndarray) -> np.ndarray:
-        hashes = codes[:size].copy()
-        for i in range(1, WINDOW):
-            hashes *= _STEP
-            hashes += codes[i : i + size]
-        hashes[in_window(codes >= np.uint64(_IS_SLOT)) > WINDOW - _MIN_PLAIN] = 0
+        hashes = _rolling(codes, WINDOW)
+        hashes[across | (in_window(codes >= np.uint64(_IS_SLOT)) > WINDOW - _MIN_PLAIN)] = 0
         return hashes
 
     named = hashed(np.where(maybe, np.uint64(_code(_NAME)), codes))
@@ -121,57 +163,113 @@ def _window_hashes(words: list[str], cache: dict[str, int]) -> tuple[np.ndarray,
     return hashed(codes), named
 
 
-def _windows(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """``(doc_id, at, named, hash, total, slots)`` of the template windows of each text.
+def _word_for_word(codes: np.ndarray, text_of: np.ndarray, window: int) -> np.ndarray:
+    """A hash for each ``window`` words as they stand; 0 where two texts meet."""
+    hashes = _rolling(codes, window) ^ np.uint64(window)
+    hashes[text_of[: len(hashes)] != text_of[window - 1 :]] = 0
+    return hashes
+
+
+def _possible(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    """Places of the hashes that are not 0 and whose end is in the bitmap ``known``, if there is one."""
+    keep = hashes != 0
+    if known is not None:
+        end = hashes & np.uint64(2**_FILTER_BITS - 1)
+        keep &= (known[end >> np.uint64(3)] >> (end & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return np.flatnonzero(keep)
+
+
+_WINDOW_ROW = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("at", pa.int64()),
+        ("named", pa.bool_()),
+        ("hash", pa.int64()),
+        ("total", pa.int64()),
+        ("slots", pa.list_(pa.string())),
+        ("exact_words", pa.int64()),
+    ]
+)
+
+
+def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of a few million characters at a time."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids.append(doc)
+            texts.append(data.as_py().decode("utf-8", "replace"))
+            size += len(texts[-1])
+            if size > _GROUP_CHARS:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def _windows(texts: DataFrame, known: np.ndarray | None, exact_sizes: list[int] | None = None) -> DataFrame:
+    """``(doc_id, at, named, hash, total, slots, exact_words)`` of the template windows of each text.
 
     ``named`` windows take words that may be names for names.  ``slots`` are the
     values in the window.  ``known`` is a bitmap of hash ends; windows outside it
-    match nothing and are left out.
+    match nothing and are left out.  ``exact_sizes`` asks for word-for-word windows
+    of these sizes too; None asks for them only where a text has no template window.
+    ``exact_words`` is the size of such a window, else 0.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, int] = {}
-        for batch in batches:
-            ids, places, readings, hashes, totals, slots = [], [], [], [], [], []
-            for doc, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, values = _marked_template(data.as_py().decode("utf-8", "replace"))
-                both = _window_hashes(words, cache)
-                filled = None
-                for named, found in enumerate(both):
-                    keep = found != 0
-                    if known is not None:
-                        end = found & np.uint64(2**_FILTER_BITS - 1)
-                        keep &= (known[end >> np.uint64(3)] >> (end & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    at = np.flatnonzero(keep)
-                    if not len(at):
-                        continue
-                    if filled is None:
-                        value = iter(values)
-                        filled = [next(value, None) if w in (_NUMBER, _NAME, _UNIT) else None for w in words]
-                    if named:
-                        filled = [w[1:] if w[0] == _MAYBE else x for w, x in zip(words, filled)]
-                    for i in at.tolist():
-                        slots.append([x for x in filled[i : i + WINDOW] if x is not None])
-                    ids += [doc] * len(at)
-                    totals += [int((both[0] != 0).sum())] * len(at)
-                    readings += [bool(named)] * len(at)
-                    places.append(at)
-                    hashes.append(found[at].view(np.int64))
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids, pa.int64()),
-                        pa.array(np.concatenate(places)),
-                        pa.array(readings, pa.bool_()),
-                        pa.array(np.concatenate(hashes)),
-                        pa.array(totals, pa.int64()),
-                        pa.array(slots, pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "at", "named", "hash", "total", "slots"],
-                )
+        marked_codes, plain_codes = WordCodes(_WORD), WordCodes(_ANY_WORD)
+        for ids, texts in _in_groups(batches):
+            marked = [_marked_text(text) for text in texts]
+            codes = [marked_codes.encode(text) for text, _ in marked]
+            sizes = [len(x) for x in codes]
+            starts = np.cumsum([0, *sizes])
+            text_of = np.repeat(np.arange(len(texts)), sizes)
+            both = _window_hashes(np.concatenate(codes), text_of)
+            totals = np.bincount(text_of[: len(both[0])][both[0] != 0], minlength=len(texts)).tolist()
+            rows = []
+            filled: dict[int, tuple[list[str], list[str | None]]] = {}
+            for named, hashes in enumerate(both):
+                for place in _possible(hashes, known).tolist():
+                    n = int(text_of[place])
+                    if n not in filled:
+                        words, value = _WORD.findall(marked[n][0]), iter(marked[n][1])
+                        filled[n] = words, [next(value, None) if w in (_NUMBER, _NAME, _UNIT) else None for w in words]
+                    at = place - int(starts[n])
+                    slots = [
+                        word[1:] if named and word[0] == _MAYBE else value
+                        for word, value in zip(*(x[at : at + WINDOW] for x in filled[n]))
+                    ]
+                    found = int(hashes[place].view(np.int64))
+                    rows.append((ids[n], at, bool(named), found, totals[n], [x for x in slots if x is not None], 0))
+            if exact_sizes is None:
+                bare = [n for n, total in enumerate(totals) if not total]
+            else:
+                bare = range(len(texts)) if exact_sizes else []
+            if bare:
+                rows += _exact_rows([ids[n] for n in bare], [plain_codes.encode(texts[n].lower()) for n in bare])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _WINDOW_ROW)], schema=_WINDOW_ROW)
+
+    def _exact_rows(ids: list[int], codes: list[np.ndarray]) -> list[tuple]:
+        """Word-for-word windows; a text shorter than a window is one window, if it has ``_MIN_PLAIN`` words."""
+        rows = []
+        for window in exact_sizes or range(_MIN_PLAIN, WINDOW + 1):
+            some = [(i, x) for i, x in zip(ids, codes) if exact_sizes or min(len(x), WINDOW) == window]
+            if sum(len(x) for _, x in some) < window:
+                continue
+            sizes = [len(x) for _, x in some]
+            text_of, starts = np.repeat(np.arange(len(some)), sizes), np.cumsum([0, *sizes])
+            hashes = _word_for_word(np.concatenate([x for _, x in some]), text_of, window)
+            for place in _possible(hashes, known).tolist():
+                n = int(text_of[place])
+                found = int(hashes[place].view(np.int64))
+                rows.append((some[n][0], place - int(starts[n]), False, found, sizes[n] - window + 1, [], window))
+        return rows
 
     return text_bytes(texts).mapInArrow(
-        scan, "doc_id long, at long, named boolean, hash long, total long, slots array<string>"
+        scan,
+        "doc_id long, at long, named boolean, hash long, total long, slots array<string>, exact_words long",
     )
 
 
@@ -216,8 +314,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.
     ``benchmark(item_id, text)`` may repeat rows.  An item counts if windows on
     one alignment, or on alignments a few words apart, cover at least ``min_cover``
     of its windows and their slots are consistent; ``exact`` tells whether all slot values are those of the item.
-    Items and documents under eight template words, null texts included, match
-    nothing.  Repeated document rows count as one; null ids match as one document.
+    Items with fewer than eight template words, or with hardly any but placeholders, are
+    sought word for word, numbers included; under four words they match nothing, as do
+    null texts.  Repeated document rows count as one; null ids match as one document.
     """
     items = _windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), None).select(
         F.col("doc_id").alias("item_id"),
@@ -226,16 +325,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_cover: float = 0.
         "hash",
         F.col("total").alias("item_windows"),
         F.col("slots").alias("item_slots"),
+        "exact_words",
     ).distinct()
     # A bitmap of fixed size tells most windows apart before the join.
-    ends = items.select(F.col("hash").bitwiseAND(2**_FILTER_BITS - 1).alias("end")).distinct()
-    known = np.zeros(2**_FILTER_BITS // 8, np.uint8)
+    ends = items.select(F.col("hash").bitwiseAND(2**_FILTER_BITS - 1).alias("end"), "exact_words").distinct()
+    known, exact_sizes = np.zeros(2**_FILTER_BITS // 8, np.uint8), set()
     for row in ends.toLocalIterator():
         known[row.end >> 3] |= 1 << (row.end & 7)
+        exact_sizes.add(row.exact_words)
     hit = F.struct("item_at", "at", (F.col("item_named") | F.col("named")).alias("named"), "item_slots", "slots")
     pairs = (
-        _windows(docs, known)
-        .join(items, "hash")
+        _windows(docs, known, sorted(exact_sizes - {0}))
+        .join(items, ["hash", "exact_words"])
         .groupBy("doc_id", "item_id", "item_windows")
         .agg(F.collect_set(hit).alias("hits"))
         .where(F.size(F.array_distinct("hits.item_at")) / F.col("item_windows") >= min_cover)

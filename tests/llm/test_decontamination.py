@@ -76,6 +76,29 @@ def test_plain_passages_match_a_text_search(spark):
     assert set(found) == {(i, j) for i, t in enumerate(texts) for j, x in enumerate(items) if x and len(x) > 20 and x in t}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = ["What is 5 plus 7?", "Is it?", "1 + 2, 3 + 4, 5 + 6, 7 + 8, 9 + 10: odd or even?"]
+    texts = [
+        f"{prose(1, 50)}\nWhat is 5 plus 7? {prose(2, 9)}",
+        "What is 5 plus 8?",
+        "So is it? Yes.",
+        f"{prose(3, 5)} 1 + 2, 3 + 4, 5 + 6, 7 + 8, 9 + 10: odd or even?",
+        "1 + 2, 3 + 4, 5 + 7, 8 + 8, 9 + 11: odd",
+        "What is 5",
+    ]
+    found = leaks(spark, texts, items)
+    assert {pair: r.exact for pair, r in found.items()} == {(0, 0): True, (3, 2): True}
+    assert found[0, 0].at_word == 50
+
+
+def test_grouping_of_texts_does_not_change_windows(spark, monkeypatch):
+    texts = [f"{prose(i, i % 12)} {QUESTION if i % 4 == 0 else ''} Anna-Maria's x|y | {prose(50 + i, 6)}" for i in range(40)]
+    together = leaks(spark, texts)
+    monkeypatch.setattr(decontamination, "_GROUP_CHARS", 10)
+    assert leaks(spark, texts) == together
+    assert {doc for doc, _ in together} == set(range(0, 40, 4))
+
+
 def test_filter_keeps_clean_null_and_repeated_rows(spark):
     rows = [(1, QUESTION, "a"), (2, "clean", "b"), (2, "clean", "b"), (None, QUESTION, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
