@@ -101,3 +101,28 @@ def test_keyword_stats(spark):
     got = {r.keyword: r for r in index.index_keyword_stats(postings).collect()}
     assert (got["k"].postings, got["k"].top_url, got["k"].top_rank) == (3, "a", 0.5)
     assert got["k"].rank_sum == pytest.approx(1.1)
+
+
+def test_word_search_keeps_few_pages_for_queries_of_frequent_words(spark, monkeypatch):
+    """All words are on very many pages: answers are right, and little is kept on the way to them."""
+    monkeypatch.setattr(search, "BLOCK_WORDS", 300)
+    pages = {f"u{i:04}": ({f"w{j}" for j in range(12) if (i >> j % 5) % (2 + j % 3) == 0}, None if i % 7 == 0 else float(i % 50)) for i in range(1000)}
+    words = spark.createDataFrame([(w, u, r) for u, (own, r) in pages.items() for w in own], "word string, url string, rank double")
+    asked = {i: sorted({f"w{i % 12}", f"w{i // 12 % 12}", *(["nowhere"] if i % 40 == 0 else [])}) for i in range(144)}
+    requests = spark.createDataFrame([(i, " ".join(w)) for i, w in asked.items()], "request_id long, keyword string")
+    kept, store = [], search._stored
+
+    def counted(df, name):
+        found = store(df, name)
+        kept.extend([found.count()] if name == "word-search-hits" else [])
+        return found
+
+    monkeypatch.setattr(search, "_stored", counted)
+    got = {(r.request_id, r.pos): (r.url, r.rank) for r in search.word_search(requests, words).collect()}
+    want = {}
+    for i, own in asked.items():
+        holding = [(u, r) for u, (held, r) in pages.items() if held.issuperset(own)]
+        best = sorted(holding, key=lambda x: (not x[1], -(x[1] or 0), x[1] is None, x[0]))[:10]
+        want |= {(i, at): x for at, x in enumerate(best, 1)}
+    assert got == want
+    assert sum(kept) < 5 * len(want)
