@@ -413,11 +413,15 @@ def word_index(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 def _store_words(spark: SparkSession, folder: str, folders: indexing.RunFolders) -> str:
-    """Store the crawl's word index; returns its path."""
+    """Store the crawl's word index; returns its path.
+
+    Each page's counted words are stored first, as putting them in order reads them twice.
+    """
     pages = indexing.ranked_pages(_crawl(spark, folder), CODED, folders)
     path = f"{folders.root}/words"
-    ordered.write_ordered(index.word_index(pages.read("title", "content", "rank")), path, "word", "url")
+    counted = indexing.write_pages(index.page_words(pages.read("title", "content", "rank")), f"{folders.root}/page_words")
     pages.release()
+    ordered.write_ordered(index.word_index(counted), path, "word", "url")
     return path
 
 

@@ -66,15 +66,38 @@ def words_of(column: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text.or_empty(column), F.lit(r"([\p{L}\p{M}\p{N}]+)")), F.lower)
 
 
-def word_index(pages: DataFrame) -> DataFrame:
-    """(word, url, occurrences, rank) for each different word of a page's title and text.
+def _counted(words: Column) -> Column:
+    """Each different word of an array with its number of occurrences, in word order."""
+
+    def runs(ordered: Column, starts: Column) -> Column:
+        return F.transform(
+            starts,
+            lambda start, i: F.struct(
+                F.get(ordered, start).alias("word"),
+                (F.coalesce(F.get(starts, i + 1), F.size(ordered)) - start).cast("long").alias("occurrences"),
+            ),
+        )
+
+    def of_ordered(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i - 1)), i))
+        return F.transform(F.array(F.array_compact(starts)), lambda found: runs(ordered, found))[0]
+
+    # Arrays of one element, so that each inner array is made once and not for every word.
+    return F.transform(F.array(F.sort_array(words)), of_ordered)[0]
+
+
+def page_words(pages: DataFrame) -> DataFrame:
+    """(url, rank, words) for each page: the different words of its title and text, counted where the page lies.
 
     Rows without a title are not pages.
     """
     words = F.concat(words_of("title"), words_of("content"))
-    found = pages.filter(F.col("title").isNotNull()).select("url", "rank", F.explode(words).alias("word"))
-    counted = found.groupBy("word", "url", "rank").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.select("word", "url", "occurrences", "rank")
+    return pages.filter(F.col("title").isNotNull()).select("url", "rank", _counted(words).alias("words"))
+
+
+def word_index(counted: DataFrame) -> DataFrame:
+    """(word, url, occurrences, rank) for each word of ``page_words``."""
+    return counted.select("url", "rank", F.inline("words")).select("word", "url", "occurrences", "rank")
 
 
 def enrich_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlindex import jobs
-from crawlindex.operators import clean, graph, keywords, rank
+from crawlindex.operators import clean, graph, index, keywords, rank
 from crawlindex.sources import snapshots, tables
 
 
@@ -96,3 +96,13 @@ def test_no_python_evaluation(spark, sf01):
     ):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_words_are_counted_where_their_page_lies(spark):
+    pages = spark.createDataFrame(
+        [("u1", "B a", "a É b-a", 1.5), ("u2", "", None, None), ("u3", None, "stub", 2.0)],
+        "url string, title string, content string, rank double",
+    )
+    words = index.word_index(index.page_words(pages))
+    assert sorted(map(tuple, words.collect())) == [("a", "u1", 3, 1.5), ("b", "u1", 2, 1.5), ("é", "u1", 1, 1.5)]
+    assert "Exchange" not in _plan(words)
