@@ -75,6 +75,14 @@ class PartedTable:
         """The parts that hold the keys of ``keys``: never more numbers than the table has parts."""
         return [r[0] for r in keys.select(self._part()).distinct().collect()]
 
+    def within(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+        """The rows whose keys lie in ``parts``."""
+        return rows.filter(self._part().isin(list(parts)))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows moved to the task that holds their part."""
+        return rows.repartition(self.parts, *self.keys)
+
     def _fields(self, columns: Sequence[str]) -> T.StructType:
         return T.StructType([self.schema[c] for c in (*self.keys, *columns)])
 
@@ -145,7 +153,7 @@ class PartedTable:
                 continue
             folder = f"{group}/{uuid.uuid4().hex[:16]}"
             rows = df.select(*self.keys, *self.groups[group])
-            rows = rows.repartition(self.parts, *self.keys) if deal else rows
+            rows = self.deal(rows) if deal else rows
             name = f"crawlindex_{uuid.uuid4().hex}"
             (
                 rows.withColumn(_PART, self._part())

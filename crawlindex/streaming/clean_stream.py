@@ -30,7 +30,8 @@ class CleanBatches:
         spark = batch.sparkSession
         versions = tables.open_before(spark, self.versions_path, schemas.CRAWL, batch_id)
         pages = tables.open_before(spark, self.pages_path, schemas.CLEAN_PAGE, batch_id)
-        incoming = crawl_ops.latest_versions(batch.select(*schemas.CRAWL.fieldNames()))
+        # Narrow columns tell what is new and which URLs it concerns; text is moved once to each table.
+        incoming = crawl_ops.latest_versions(batch.select("row_key", "fetch_time", "base_url"))
         known = versions.read("fetch_time", before=batch_id).withColumnRenamed("fetch_time", "_stored_time")
         newer = (
             incoming.join(known, "row_key", "left")
@@ -39,20 +40,22 @@ class CleanBatches:
         )
         changed = versions.touched(newer)
         stored = versions.read(parts=changed, before=batch_id)
-        kept = stored.join(newer.select("row_key"), "row_key", "left_anti")
-        tables.commit(kept.unionByName(newer), versions, changed, batch_id)
+        arrived = versions.within(batch.select(*schemas.CRAWL.fieldNames()), changed)
+        dealt = versions.deal(stored.unionByName(arrived))
+        tables.commit(crawl_ops.latest_versions(dealt), versions, changed, batch_id, False)
 
-        moved = stored.join(newer.select("row_key"), "row_key", "left_semi").select("base_url")
-        affected = moved.union(newer.select("base_url")).filter(F.col("base_url").isNotNull()).distinct()
-        # Narrow columns tell which keys speak for these URLs; only their parts are read with text.
+        moved = versions.read("base_url", parts=changed, before=batch_id).join(newer.select("row_key"), "row_key", "left_semi")
+        affected = moved.select("base_url").union(newer.select("base_url")).filter(F.col("base_url").isNotNull()).distinct()
+        # Only the parts of the keys that speak for these URLs are read with text.
         keys = versions.read("fetch_time", "status", "base_url").join(affected, "base_url", "left_semi")
         chosen = crawl_ops.page_versions(keys)
-        rows = versions.read(parts=versions.touched(chosen)).join(chosen.select("row_key"), "row_key", "left_semi")
+        rows = versions.read(parts=versions.touched(chosen), bucketed=True).join(chosen.select("row_key"), "row_key", "left_semi")
         refreshed = clean.page_rows(rows).select(*clean.PAGE_COLUMNS)
         urls = affected.withColumnRenamed("base_url", "url")
         changed = pages.touched(urls)
         kept = pages.read(parts=changed, before=batch_id).join(urls, "url", "left_anti")
         tables.commit(kept.unionByName(refreshed), pages, changed, batch_id)
+        versions.release()
 
 
 def clean_pages_stream(

@@ -35,9 +35,9 @@ def open_before(spark: SparkSession, path: str, schema: T.StructType, batch_id:
     return table
 
 
-def commit(df: DataFrame, table: PartedTable, parts: Collection[int], batch_id: int) -> None:
-    """Replace ``parts`` by the rows of ``df`` as the state after ``batch_id``."""
-    table.replace({"rows": df}, parts, version=batch_id, deal=True)
+def commit(df: DataFrame, table: PartedTable, parts: Collection[int], batch_id: int, deal: bool = True) -> None:
+    """Replace ``parts`` by the rows of ``df`` as the state after ``batch_id``; ``deal`` as in ``PartedTable.replace``."""
+    table.replace({"rows": df}, parts, version=batch_id, deal=deal)
 
 
 def read_stream(spark: SparkSession, schema: T.StructType, source: str, files_per_batch=None):

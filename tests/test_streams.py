@@ -8,7 +8,7 @@ import pytest
 from crawlindex import schemas
 from crawlindex.operators import clean, search
 from crawlindex.sources import cells
-from crawlindex.streaming import cells_stream, clean_stream, search_stream
+from crawlindex.streaming import cells_stream, clean_stream, search_stream, tables
 from tests import compare
 
 
@@ -143,3 +143,21 @@ def test_search_stream_answers_each_request_once(spark, tmp_folder):
     assert sorted((r.request_id, r.pos, r.url) for r in answers.collect()) == [
         (1, 1, "u2"), (1, 2, "u1"), (2, 1, "u3")
     ]
+
+
+def test_cleaning_stream_moves_text_once_to_each_table(spark, tmp_folder, monkeypatch):
+    plans, commit = [], tables.commit
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        commit(df, *args, **options)
+
+    monkeypatch.setattr(tables, "commit", noted)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        _deliver(spark, f"{tmp_folder}/in", ARRIVALS[:1])
+        clean_stream.clean_pages_stream(spark, f"{tmp_folder}/in/*", f"{tmp_folder}/out", f"{tmp_folder}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    texts = [line for line in plans[1].splitlines() if "content:" in line.partition("ReadSchema")[2]]
+    assert plans[0].count("Exchange") == 1 and len(texts) == 1
