@@ -121,9 +121,11 @@ def attach_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     return edges.join(src, "src", "left")
 
 
-def rank_nodes(pages: DataFrame, rule: RankRule = CODED) -> DataFrame:
+def rank_nodes(pages: DataFrame, rule: RankRule = CODED, lists: DataFrame | None = None) -> DataFrame:
     """(url, deg, rank) for every page and every stub target.
 
+    ``lists`` are the pages' ``link_lists`` if they are stored already.
+
     ``deg`` is the stored out-degree (null read as 0); ``rank`` the stored
     rank, or ``rule.initial`` where there is none.
     """
@@ -139,8 +141,8 @@ def rank_nodes(pages: DataFrame, rule: RankRule = CODED) -> DataFrame:
         F.lit(None).cast("double")
     )
     stubs = (
-        graph_edges(pages)
-        .select(F.col("dst").alias("url"))
+        (link_lists(pages) if lists is None else lists)
+        .select(F.explode("targets").alias("url"))
         .distinct()
         .join(pages.select("url"), "url", "left_anti")
         .select("url", F.lit(0).alias("deg"), stub_rank.alias("rank"))
@@ -258,7 +260,7 @@ class RoundStore:
 
 def _identity(graph: DataFrame, rule: RankRule) -> str:
     """A digest of all that ranking reads: URLs, degrees, link targets, stored ranks and the rule."""
-    row = F.xxhash64("url", "out_degree", "rank", F.array_sort(F.map_keys("outlinks")))
+    row = F.xxhash64("url", "out_degree", "rank", F.sort_array(F.map_keys("outlinks")))
     sums = graph.agg(F.count("*"), F.bit_xor(row), F.sum(row % 1_000_000_007)).first()
     return hashlib.sha256(f"{tuple(sums)} {replace(rule, iterations=0)}".encode()).hexdigest()[:20]
 
@@ -273,11 +275,12 @@ def run_rounds(pages: DataFrame, rule: RankRule, rounds: RoundStore) -> DataFram
     graph = pages.select("url", "out_degree", "outlinks", "rank")
     rounds.open_run(graph, rule)
     done = rounds.last(rule.iterations)
+    if done < max(rule.iterations, 1):
+        lists = rounds.lists(graph)
     if done < 0:
-        rounds.write(rank_nodes(graph, rule), 0)
+        rounds.write(rank_nodes(graph, rule, lists), 0)
         done = 0
     if done < rule.iterations:
-        lists = rounds.lists(graph)
         ranks = rounds.read(done)
         for n in range(done + 1, rule.iterations + 1):
             rounds.write(rank_round(ranks, lists, rule), n)

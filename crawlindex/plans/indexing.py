@@ -128,7 +128,7 @@ def rank_page_table(pages: DataFrame, rule: rank.RankRule, folders: RunFolders)
     """Continue ranking a page table from its ranks; the stored result."""
     spark = pages.sparkSession
     with _Run(spark, folders) as run:
-        run.pages.replace(dict.fromkeys(GROUPS, pages), deal=True)
+        run.pages.replace({tuple(GROUPS): pages}, deal=True)
         run.mark(Profile("custom", rule, "coded", ""), keyword=False)
     return PageTable(spark, folders.pages)
 
@@ -150,6 +150,6 @@ def refresh_all(
     folders = folders or RunFolders.fresh(spark, f"refresh-{profile.name}")
     with _Run(spark, folders) as run:
         # A join by URL has dealt the merged pages to their parts already.
-        run.pages.replace(dict.fromkeys(GROUPS, merge.merge_pages(old_pages, clean.clean_pages(crawl))))
+        run.pages.replace({tuple(GROUPS): merge.merge_pages(old_pages, clean.clean_pages(crawl))})
         run.mark(profile)
         return write_index(merge.merge_index(index.build_index(old_pages), run.postings()), folders.index)

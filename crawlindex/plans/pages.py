@@ -1,5 +1,6 @@
 """The stored page table: text, links and marks (rank and keyword) apart, in parts by URL.
 
+Whole runs compute and write new text and links together, in common files.
 Ranking and keyword runs write only the marks; merging a few freshly crawled pages
 writes only the parts of text and links in which they lie.
 """
@@ -35,7 +36,7 @@ class PageTable(PartedTable):
 
     def restart(self, pages: DataFrame) -> None:
         """Hold exactly these cleaned pages, not ranked and without keywords."""
-        self.replace({"text": pages, "links": pages}, clear=["marks"], deal=True)
+        self.replace({("text", "links"): pages}, clear=["marks"], deal=True)
 
     def upsert(self, updates: DataFrame) -> None:
         """Set the columns of ``updates`` by URL; see ``merge.upsert_columns``.

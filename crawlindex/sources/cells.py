@@ -39,7 +39,7 @@ def _link_map(family: str) -> F.Column:
         F.col("family") == family,
         F.struct(F.col("qualifier").alias("k"), codecs.decode_text("value").alias("v")),
     )
-    entries = F.array_sort(F.collect_list(entry))
+    entries = F.sort_array(F.collect_list(entry))
     return F.when(F.size(entries) > 0, F.map_from_entries(entries))
 
 
@@ -64,7 +64,8 @@ def decode_crawl_cells(cells: DataFrame) -> DataFrame:
         F.when(wanted, F.col("value")).alias("value"),
         "ts",
     )
-    newest = latest_cells(slim)
+    # Dealt by row once, cells need no further move: neither to find their newest version nor to join their row.
+    newest = latest_cells(slim.repartition("row_key"))
     return newest.groupBy("row_key").agg(
         _scalar("f", "bas", codecs.decode_text("value")).alias("base_url"),
         _scalar("f", "st", codecs.decode_int32("value")).alias("status"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from crawlindex import session
 from crawlindex.sources import snapshots
 
 _MANIFEST = "column_group string, part int, folder string, parts int"
+_ARROW_MANIFEST = pa.schema([("column_group", pa.string()), ("part", pa.int32()), ("folder", pa.string()), ("parts", pa.int32())])
 _PART = "_part"
 
 
@@ -86,9 +88,13 @@ class PartedTable:
     def _fields(self, columns: Sequence[str]) -> T.StructType:
         return T.StructType([self.schema[c] for c in (*self.keys, *columns)])
 
-    def _read_group(self, group: str, manifest: list[T.Row], parts: Collection[int] | None, bucketed: bool) -> DataFrame:
-        fields = self._fields(self.groups[group])
-        found = {r.part: f"{self.path}/{r.folder}" for r in manifest if r.column_group == group and (parts is None or r.part in parts)}
+    def _places(self, group: str, manifest: list[T.Row], parts: Collection[int] | None) -> dict[int, str]:
+        """The folder of each part of a group."""
+        return {r.part: f"{self.path}/{r.folder}" for r in manifest if r.column_group == group and (parts is None or r.part in parts)}
+
+    def _read_files(self, groups: Sequence[str], found: Mapping[int, str], bucketed: bool) -> DataFrame:
+        """The columns of groups that lie in the same files."""
+        fields = self._fields([c for g in groups for c in self.groups[g]])
         if not found:
             return self.spark.createDataFrame([], fields)
         if not bucketed:
@@ -97,7 +103,7 @@ class PartedTable:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}, {_PART} INT) USING parquet PARTITIONED BY ({_PART}) "
-            f"CLUSTERED BY ({', '.join(f'`{k}`' for k in self.keys)}) INTO {self.parts} BUCKETS LOCATION '{self.path}/{group}'"
+            f"CLUSTERED BY ({', '.join(f'`{k}`' for k in self.keys)}) INTO {self.parts} BUCKETS LOCATION '{self.path}/{groups[0]}'"
         )
         self._registered.append(name)
         places = " ".join(f"PARTITION ({_PART}={part}) LOCATION '{folder}'" for part, folder in found.items())
@@ -119,17 +125,24 @@ class PartedTable:
         # A group that was never written has only nulls.
         filled = {r.column_group for r in manifest}
         groups = [g for g in groups if g in filled] or groups[:1]
-        found = [self._read_group(g, manifest, parts, bucketed or len(groups) > 1) for g in groups]
+        together: list[tuple[list[str], dict[int, str]]] = []
+        for group in groups:
+            places = self._places(group, manifest, parts)
+            if together and together[-1][1] == places:
+                together[-1][0].append(group)  # written together, so no join is needed
+            else:
+                together.append(([group], places))
+        found = [self._read_files(own, places, bucketed or len(together) > 1) for own, places in together]
         table = found[0]
-        for group, other in zip(groups[1:], found[1:]):
+        for (own, _), other in zip(together[1:], found[1:]):
             # A full outer join ends the common bucketing, so there is one at most, the last.
-            table = table.join(other, self.keys, "full_outer" if group == list(self.groups)[-1] else "left")
+            table = table.join(other, self.keys, "full_outer" if own[-1] == list(self.groups)[-1] else "left")
         missing = [c for c in wanted if c not in table.columns]
         return table.withColumns({c: F.lit(None).cast(self.schema[c].dataType) for c in missing}).select(*self.keys, *wanted)
 
     def replace(
         self,
-        tables: Mapping[str, DataFrame],
+        tables: Mapping[str | tuple[str, ...], DataFrame],
         parts: Collection[int] | None = None,
         *,
         clear: Collection[str] = (),
@@ -138,21 +151,24 @@ class PartedTable:
     ) -> None:
         """Replace ``parts`` (default: all) of the given groups; everything else stays where it is.
 
-        Each DataFrame holds all rows that the parts shall have.  Groups in ``clear`` lose
-        all their rows.  ``deal`` moves rows to
+        Each DataFrame holds all rows that the parts shall have.  One given for a tuple of groups
+        is computed and written once, to common files of which each group reads its own columns.
+        Groups in ``clear`` lose all their rows.  ``deal`` moves rows to
         their part first; leave it out if a join or aggregation by key did so already.
         """
+        together = {(name,) if isinstance(name, str) else name: df for name, df in tables.items()}
+        replaced = {g for groups in together for g in groups}
         manifest = [
             r
             for r in self._manifest(version)
-            if r.column_group not in clear and (r.column_group not in tables or (parts is not None and r.part not in parts))
+            if r.column_group not in clear and (r.column_group not in replaced or (parts is not None and r.part not in parts))
         ]
         written = []
-        for group, df in tables.items():
+        for groups, df in together.items():
             if parts is not None and not parts:
                 continue
-            folder = f"{group}/{uuid.uuid4().hex[:16]}"
-            rows = df.select(*self.keys, *self.groups[group])
+            folder = f"{groups[0]}/{uuid.uuid4().hex[:16]}"
+            rows = df.select(*self.keys, *[c for g in groups for c in self.groups[g]])
             rows = self.deal(rows) if deal else rows
             name = f"crawlindex_{uuid.uuid4().hex}"
             (
@@ -166,9 +182,11 @@ class PartedTable:
             self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
             for place in snapshots.child_folders(self.spark, f"{self.path}/{folder}"):
                 last = place.rsplit("/", 1)[1]
-                manifest.append((group, int(last.split("=")[1]), f"{folder}/{last}", self.parts))
+                manifest += [(g, int(last.split("=")[1]), f"{folder}/{last}", self.parts) for g in groups]
                 written.append(f"{self.path}/{folder}/{last}")
-        table = self.spark.createDataFrame(manifest, _MANIFEST).coalesce(1)
+        # From Arrow, as rows from a list would start a Python worker for each slice of them.
+        listed = pa.Table.from_pylist([dict(zip(_ARROW_MANIFEST.names, r)) for r in manifest], _ARROW_MANIFEST)
+        table = self.spark.createDataFrame(listed).coalesce(1)
         snapshots.write_snapshot(table, self.manifests, version=version)
         for folder in written:
             snapshots.note_written(folder)

@@ -127,3 +127,8 @@ def test_fetch_list_names_what_is_no_page(spark, sf001):
     found = {r.url: (r.rank, r.last_tried) for r in jobs.fetch_list(spark, sf001).collect()}
     assert {u: v[1] for u, v in found.items()} == {u: tried.get(u) for u in known}
     assert all((v[0] is None) == (ranks.get(u) is None) for u, v in found.items())
+
+
+def test_cells_are_moved_once(spark, sf001):
+    plan = jobs.decode_crawl_cells(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -48,6 +48,18 @@ def test_one_merged_page_writes_one_part(spark, pages, tmp_folder):
     assert _rows(PageTable(spark, tmp_folder).read()) == _rows(merge.merge_pages(pages, fresh))
 
 
+def test_a_new_table_writes_text_and_links_once(spark, pages, tmp_folder):
+    table = PageTable(spark, tmp_folder, parts=4)
+    table.restart(pages)
+    assert len(_files(tmp_folder, "text") | _files(tmp_folder, "links")) == 4
+    both = table.read("title", "outlinks")
+    assert "Join" not in both._jdf.queryExecution().executedPlan().toString()
+    assert _rows(both) == _rows(pages.select("url", "title", "outlinks"))
+    table.merge(spark.createDataFrame([("new", "New", "text", 0, 0, {}, {})], schemas.CLEAN_PAGE))
+    assert set(_rows(table.read("title", "outlinks"))) == {*_rows(pages), "new"}
+    table.release()
+
+
 def test_a_stopped_write_loses_nothing(spark, pages, tmp_folder, monkeypatch):
     table = PageTable.holding(pages, tmp_folder, parts=4)
     old = table.read("rank")
